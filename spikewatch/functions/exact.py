@@ -23,7 +23,11 @@ from pyspark.sql.types import DecimalType
 
 EXACT_TYPE = DecimalType(38, 12)
 PARTS = ("n", "dec", "xtra", "nan", "pinf", "ninf")
-ZERO_DEC = F.lit(0).cast(EXACT_TYPE)
+
+
+def zero_dec() -> Column:
+    """A decimal zero of the exact-sum type."""
+    return F.lit(0).cast(EXACT_TYPE)
 
 
 def amount_parts(amount: Column, weight: Column | None = None) -> dict[str, Column]:
@@ -33,14 +37,14 @@ def amount_parts(amount: Column, weight: Column | None = None) -> dict[str, Colu
     finite = ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
     parts = {
         "n": F.lit(1).cast("long"),
-        "dec": F.when(exact, dec).otherwise(ZERO_DEC),
+        "dec": F.when(exact, dec).otherwise(zero_dec()),
         "xtra": F.when(finite & ~exact, amount).otherwise(F.lit(0.0)),
         "nan": F.isnan(amount).cast("long"),
         "pinf": (amount == F.lit(float("inf"))).cast("long"),
         "ninf": (amount == F.lit(float("-inf"))).cast("long"),
     }
     if weight is not None:
-        zeros = {"n": F.lit(0).cast("long"), "dec": ZERO_DEC, "xtra": F.lit(0.0),
+        zeros = {"n": F.lit(0).cast("long"), "dec": zero_dec(), "xtra": F.lit(0.0),
                  "nan": F.lit(0).cast("long"), "pinf": F.lit(0).cast("long"),
                  "ninf": F.lit(0).cast("long")}
         parts = {k: F.when(weight, v).otherwise(zeros[k]) for k, v in parts.items()}
@@ -50,7 +54,7 @@ def amount_parts(amount: Column, weight: Column | None = None) -> dict[str, Colu
 def zero_part(name: str) -> Column:
     """The neutral value of one part."""
     if name == "dec":
-        return ZERO_DEC
+        return zero_dec()
     if name == "xtra":
         return F.lit(0.0)
     return F.lit(0).cast("long")
@@ -80,7 +84,7 @@ def sum_parts(prefix: str = "", out_prefix: str | None = None) -> list[Column]:
 def exact_sum(amount: Column) -> Column:
     """Aggregate: exact sum of ``amount`` rounded to double, IEEE for NaN and infinities."""
     p = amount_parts(amount)
-    dec = F.coalesce(F.sum(p["dec"]), ZERO_DEC)
+    dec = F.coalesce(F.sum(p["dec"]), zero_dec())
     xtra = F.coalesce(F.sum(p["xtra"]), F.lit(0.0))
     nan, pinf, ninf = (F.coalesce(F.sum(p[k]), F.lit(0)) for k in ("nan", "pinf", "ninf"))
     return (F.when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))

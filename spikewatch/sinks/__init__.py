@@ -1,0 +1 @@
+"""Table layouts for landing and merging results."""
