@@ -18,6 +18,15 @@ Sub-packages:
 - ``sinks``: table layouts for landing and merging results.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# The Python functions Spark runs on executors (the stateful stream scorer and
+# one pandas UDF) are pickled by value, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
