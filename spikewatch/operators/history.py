@@ -18,11 +18,11 @@ whose frames are running totals (constant work per row):
    context, so every history lies inside one partition. A hot client is
    spread over as many partitions as its time span has buckets.
 2. **A range sum is a difference of two running totals.** Inside a partition,
-   the sum over ``t(j) in [t(i) - W, t(i)]`` that precede ``i`` is the running
-   total before ``i`` minus the running total of the rows with
-   ``t(j) < t(i) - W``. The second one is read from a range frame that ends at
-   ``t(i) - W - 1`` by taking its last row (``max`` of a struct led by the sort
-   key), which Spark keeps incrementally.
+   the sum over ``t(j) in [t(i) - W, t(i)]`` is the running total up to
+   ``t(i)`` minus the running total below ``t(i) - W``. Both are range frames
+   that start at the partition's first row, which Spark keeps incrementally,
+   so a wide window costs no more than a narrow one. (A bounded sliding frame
+   would be re-aggregated for every row.)
 3. **Arrival order is a second dimension.** For arrival order the partition is
    split by divide and conquer over each row's arrival rank ``r`` inside its
    partition: at level ``l`` the rows with equal ``r >> (l + 1)`` form a block;
@@ -33,7 +33,8 @@ whose frames are running totals (constant work per row):
    of rows is ever materialised.
 
 Cost: one shuffle on ``(client_id, bucket)``, then ``1 + levels`` sorts inside
-the partitions, ``levels = ceil(log2(largest partition))``.
+the partitions, ``levels = ceil(log2(largest partition))``, each followed by
+one window pass.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.exact import PARTS, amount_parts, finish_mean, finish_sum, zero_part
 
-DEFAULT_BUCKET_MS = 3_600_000
+DEFAULT_BUCKET_MS = 600_000
 T = "event_time_ms"
 
 
@@ -74,27 +75,58 @@ def _bucketed(rows: DataFrame, window_ms: int, bucket_ms: int, contributes: Colu
     return _with_parts(df, F.col("_c"))
 
 
-def _range_sums(df: DataFrame, partition: list[Column], ties: list[Column], contributor: Column,
-                query: Column, window_ms: int, level: str) -> DataFrame:
-    """Add to the ``_h_*`` accumulators, for query rows, the parts of the contributor rows
-    ordered before them by ``(t, *ties)`` with ``t >= t(i) - W``."""
-    contrib = {p: F.when(contributor, F.col(f"_p_{p}")).otherwise(zero_part(p)) for p in PARTS}
-    order = [F.col(T)] + ties
-    w_excl = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    w_incl = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    df = df.select("*", *[F.sum(contrib[p]).over(w_excl).alias(f"_re_{p}") for p in PARTS],
-                   *[F.sum(contrib[p]).over(w_incl).alias(f"_ri_{p}") for p in PARTS])
-    w_old = (Window.partitionBy(*partition).orderBy(F.col(T))
-             .rangeBetween(Window.unboundedPreceding, -(window_ms + 1)))
-    keys = [o.alias(f"_k{i}") for i, o in enumerate(order)]
-    last = F.max(F.struct(*keys, *[F.col(f"_ri_{p}").alias(p) for p in PARTS])).over(w_old)
-    df = df.select(*[c for c in df.columns if not c.startswith("_ri_")], last.alias("_old"))
-    acc = []
+def _range_delta(partition: list[Column], contributor: Column, window_ms: int,
+                 part: str, upper: int = 0) -> Column:
+    """Parts of the contributor rows of the partition with ``t in [t(i) - W, t(i) + upper]``.
+
+    A difference of two running totals over one ordering (up to
+    ``t(i) + upper``, and below ``t(i) - W``): both frames start at the
+    partition's first row, so Spark keeps them incrementally.
+    """
+    contrib = F.when(contributor, F.col(f"_p_{part}")).otherwise(zero_part(part))
+    by_t = Window.partitionBy(*partition).orderBy(F.col(T))
+    upto = by_t.rangeBetween(Window.unboundedPreceding, upper)
+    older = by_t.rangeBetween(Window.unboundedPreceding, -(window_ms + 1))
+    return (F.coalesce(F.sum(contrib).over(upto), zero_part(part))
+            - F.coalesce(F.sum(contrib).over(older), zero_part(part)))
+
+
+def _accumulate(df: DataFrame, deltas: dict[str, Column], query: Column) -> DataFrame:
+    """Add ``deltas`` to the ``_h_*`` accumulators of the query rows (one projection)."""
+    acc = {f"_h_{p}": F.when(query, F.col(f"_h_{p}") + deltas[p]).otherwise(F.col(f"_h_{p}")).alias(f"_h_{p}")
+           for p in PARTS}
+    return df.select(*[acc.get(c, F.col(c)) for c in df.columns])
+
+
+def _arrival_order(df: DataFrame, levels: int, window_ms: int) -> DataFrame:
+    """Accumulate arrival-order history parts level by level.
+
+    Each level is one sort and one window pass over the same partitions; the
+    level's sums are folded into six accumulators straight away, so the rows
+    that the next level sorts stay narrow.
+    """
+    query = ~F.col("_ctx")
+    df = df.select("*", *[zero_part(p).alias(f"_h_{p}") for p in PARTS])
+    for lvl in range(levels):
+        blk = F.shiftrightunsigned(F.col("_r"), lvl + 1)
+        half = F.shiftrightunsigned(F.col("_r"), lvl).bitwiseAND(F.lit(1))
+        partition = [F.col("client_id"), F.col("_b"), blk]
+        contributor = (half == 0) & F.col("_c")
+        deltas = {p: _range_delta(partition, contributor, window_ms, p) for p in PARTS}
+        df = _accumulate(df, deltas, query & (half == 1))
+    return df
+
+
+def _event_order_parts(window_ms: int) -> dict[str, Column]:
+    """History parts in ``(t, seq)`` order: earlier times in the window plus equal times with smaller seq."""
+    partition = [F.col("client_id"), F.col("_b")]
+    ties = Window.partitionBy("client_id", "_b", T).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    total = {}
     for p in PARTS:
-        delta = F.coalesce(F.col(f"_re_{p}"), zero_part(p)) - F.coalesce(F.col("_old")[p], zero_part(p))
-        acc.append(F.when(query, F.col(f"_h_{p}") + delta).otherwise(F.col(f"_h_{p}")).alias(f"_h_{p}"))
-    drop = {f"_h_{p}" for p in PARTS} | {f"_re_{p}" for p in PARTS} | {"_old"}
-    return df.select(*[c for c in df.columns if c not in drop], *acc)
+        contrib = F.when(F.col("_c"), F.col(f"_p_{p}")).otherwise(zero_part(p))
+        earlier = _range_delta(partition, F.col("_c"), window_ms, p, upper=-1)
+        total[p] = earlier + F.coalesce(F.sum(contrib).over(ties), zero_part(p))
+    return total
 
 
 def _levels_needed(df: DataFrame) -> int:
@@ -122,22 +154,16 @@ def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
     bucket = max(window_ms, int(bucket_ms or DEFAULT_BUCKET_MS), 1)
     out_cols = rows.columns
     df = _bucketed(rows, window_ms, bucket, contributes)
-    df = df.select("*", *[zero_part(p).alias(f"_h_{p}") for p in PARTS])
-    query = ~F.col("_ctx")
     if order == "event":
-        df = _range_sums(df, [F.col("client_id"), F.col("_b")], [F.col("seq")], F.col("_c"),
-                         query, window_ms, "e")
-    else:
-        rank = F.row_number().over(Window.partitionBy("client_id", "_b").orderBy("seq")) - 1
-        df = df.withColumn("_r", rank.cast("long"))
-        n_levels = _levels_needed(df) if levels is None else int(levels)
-        for lvl in range(n_levels):
-            blk = F.shiftrightunsigned(F.col("_r"), lvl + 1)
-            half = F.shiftrightunsigned(F.col("_r"), lvl).bitwiseAND(F.lit(1))
-            df = _range_sums(df, [F.col("client_id"), F.col("_b"), blk], [half, F.col("seq")],
-                             (half == 0) & F.col("_c"), (half == 1) & query, window_ms, f"l{lvl}")
-    df = df.filter(query)
-    return df.select(*out_cols, *[F.col(f"_h_{p}").alias(f"h_{p}") for p in PARTS])
+        parts = _event_order_parts(window_ms)
+        df = df.select(*out_cols, "_ctx", *[parts[p].alias(f"h_{p}") for p in PARTS])
+        return df.filter(~F.col("_ctx")).drop("_ctx")
+    rank = F.row_number().over(Window.partitionBy("client_id", "_b").orderBy("seq")) - 1
+    df = df.withColumn("_r", rank.cast("long"))
+    n_levels = _levels_needed(df) if levels is None else int(levels)
+    df = _arrival_order(df, n_levels, window_ms)
+    df = df.select(*out_cols, "_ctx", *[F.col(f"_h_{p}").alias(f"h_{p}") for p in PARTS])
+    return df.filter(~F.col("_ctx")).drop("_ctx")
 
 
 def trailing_average(rows: DataFrame, window_ms: int, *, order: str = "arrival",
