@@ -11,7 +11,7 @@ validation stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign and ASCII digits (the id field, after the range check below).
@@ -54,18 +54,16 @@ def parse_event_time_ms(text: Column) -> Column:
     The date part goes through the zone-free ``DATE`` type and the time of day
     is added arithmetically, so the session time zone plays no part. Impossible
     dates (31/02) and hours above 23 are rejected rather than rolled over.
+    Once the shape is checked the parts sit at fixed positions.
     """
     ok = text.rlike(TIME_PATTERN)
-    day = F.regexp_extract(text, TIME_PATTERN, 1)
-    month = F.regexp_extract(text, TIME_PATTERN, 2)
-    year = F.regexp_extract(text, TIME_PATTERN, 3)
-    hh = F.regexp_extract(text, TIME_PATTERN, 4).cast("long")
-    mi = F.regexp_extract(text, TIME_PATTERN, 5).cast("long")
-    ss = F.regexp_extract(text, TIME_PATTERN, 6).cast("long")
-    date = F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
+    hh = F.substring(text, 12, 2).cast("long")
+    mi = F.substring(text, 15, 2).cast("long")
+    ss = F.substring(text, 18, 2).cast("long")
+    date = F.try_to_date(F.substring(text, 1, 10), "dd/MM/yyyy")
     in_range = (hh <= 23) & (mi <= 59) & (ss <= 59)
     ms = F.unix_date(date).cast("long") * F.lit(MS_PER_DAY) + ((hh * 60 + mi) * 60 + ss) * 1000
-    return F.when(ok & date.isNotNull() & in_range, ms)
+    return F.when(ok, F.when(date.isNotNull() & in_range, ms))
 
 
 def parse_amount(text: Column) -> Column:
@@ -79,28 +77,28 @@ def parse_amount(text: Column) -> Column:
     return F.when(s.rlike(AMOUNT_PATTERN), F.when(negative, -value).otherwise(value))
 
 
-def rejection_reason(value: Column) -> Column:
-    """First failing check of a record value, or null for a valid record."""
-    line = decoded(value)
-    parts = fields(line)
-    return (F.when(value.isNull(), F.lit("null_value"))
-            .when(~F.is_valid_utf8(value), F.lit("bad_utf8"))
-            .when(F.size(parts) < 5, F.lit("too_few_fields"))
-            .when(parse_int32(field(parts, 1)).isNull(), F.lit("bad_id"))
-            .when(parse_event_time_ms(field(parts, 4)).isNull(), F.lit("bad_time"))
-            .when(parse_amount(field(parts, 5)).isNull(), F.lit("bad_amount")))
-
-
-def typed_fields(value: Column) -> dict[str, Column]:
-    """The five typed transaction fields of a record value (null where invalid)."""
-    parts = fields(decoded(value))
-    return {
-        "id": parse_int32(field(parts, 1)),
-        "client_id": field(parts, 2),
-        "mcc": field(parts, 3),
-        "event_time_ms": parse_event_time_ms(field(parts, 4)),
-        "amount": parse_amount(field(parts, 5)),
-    }
+def annotate(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the typed fields and the rejection reason of a record value column.
+
+    Adds ``_line`` (decoded text), ``id``, ``client_id``, ``mcc``,
+    ``event_time_ms``, ``amount`` (null where they do not parse) and
+    ``reason``, the first failed check (null for a valid record). Each step is
+    its own projection, so the line is decoded and split once per record.
+    """
+    v = F.col(value)
+    df = df.select("*", decoded(v).alias("_line"), F.is_valid_utf8(v).alias("_utf8"))
+    df = df.select("*", fields(F.col("_line")).alias("_parts"))
+    parts = F.col("_parts")
+    df = df.select("*", parse_int32(field(parts, 1)).alias("id"), field(parts, 2).alias("client_id"),
+                   field(parts, 3).alias("mcc"), parse_event_time_ms(field(parts, 4)).alias("event_time_ms"),
+                   parse_amount(field(parts, 5)).alias("amount"))
+    reason = (F.when(v.isNull(), F.lit("null_value"))
+              .when(~F.col("_utf8"), F.lit("bad_utf8"))
+              .when(F.size(parts) < 5, F.lit("too_few_fields"))
+              .when(F.col("id").isNull(), F.lit("bad_id"))
+              .when(F.col("event_time_ms").isNull(), F.lit("bad_time"))
+              .when(F.col("amount").isNull(), F.lit("bad_amount")))
+    return df.select("*", reason.alias("reason")).drop("_utf8", "_parts")
 
 
 # A CSV field: double-quoted (quotes doubled inside) or unquoted without a leading quote.

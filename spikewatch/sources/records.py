@@ -9,7 +9,7 @@ line format. Bad records are set aside with a reason rather than dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -67,9 +67,23 @@ def arrival_positions(records: DataFrame, chunks: int | None = None) -> DataFram
                          ["_ts_us", "partition", "offset"], "arrival_pos", chunks=chunks).drop("_ts_us")
 
 
+TYPED = ["id", "client_id", "mcc", "event_time_ms", "amount"]
+
+
+def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """The ``columns`` of the rows where ``condition`` holds, emitted through a generator.
+
+    A filter on a parsed column would be pushed below the parsing projections
+    and re-run the whole parse inside the test; a generator is evaluated once
+    per row, after them.
+    """
+    packed = F.when(condition, F.array(F.struct(*columns)))
+    return df.select(F.explode(packed).alias("_row")).select("_row.*")
+
+
 def with_reason(records: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed ingest check, null for a valid record."""
-    return records.withColumn("reason", lines.rejection_reason(F.col("value")))
+    return lines.annotate(records).drop("_line", *TYPED)
 
 
 def parse(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -79,16 +93,15 @@ def parse(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     typed fields ``id, client_id, mcc, event_time_ms, amount``.
     """
     keep = keep or []
-    typed = lines.typed_fields(F.col("value"))
-    valid = records.filter(lines.rejection_reason(F.col("value")).isNull())
-    return valid.select("partition", "offset", *keep, *[typed[k].alias(k) for k in
-                                                        ("id", "client_id", "mcc", "event_time_ms", "amount")])
+    checked = lines.annotate(records.select("partition", "offset", *keep, "value"))
+    return rows_where(checked, F.col("reason").isNull(), ["partition", "offset", *keep, *TYPED])
 
 
 def rejected(records: DataFrame) -> DataFrame:
     """Quarantine rows: every invalid record with its reason and decoded line."""
-    return (with_reason(records).filter(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason", lines.decoded(F.col("value")).alias("line")))
+    checked = lines.annotate(records.select("partition", "offset", "value"))
+    return rows_where(checked, F.col("reason").isNotNull(),
+                      ["partition", "offset", "reason", F.col("_line").alias("line")])
 
 
 def parse_strict(records: DataFrame) -> DataFrame:
@@ -97,16 +110,15 @@ def parse_strict(records: DataFrame) -> DataFrame:
     This is the original ingest behaviour: one bad line stops the job. The
     error quotes the record's partition, offset, reason and text.
     """
-    typed = lines.typed_fields(F.col("value"))
-    reason = lines.rejection_reason(F.col("value"))
+    checked = lines.annotate(records.select("partition", "offset", "value"))
     failure = F.raise_error(F.concat(
         F.lit("rejected record partition="), F.col("partition").cast("string"),
         F.lit(" offset="), F.col("offset").cast("string"),
-        F.lit(" reason="), reason,
-        F.lit(" line="), F.coalesce(lines.decoded(F.col("value")), F.lit("null"))))
-    checked = records.withColumn("_ok", F.when(reason.isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
-    return checked.filter(F.col("_ok")).select(
-        "partition", "offset", *[typed[k].alias(k) for k in ("id", "client_id", "mcc", "event_time_ms", "amount")])
+        F.lit(" reason="), F.col("reason"),
+        F.lit(" line="), F.coalesce(F.col("_line"), F.lit("null"))))
+    checked = checked.withColumn("_ok", F.when(F.col("reason").isNull(), F.lit(True))
+                                 .otherwise(failure.cast("boolean")))
+    return checked.filter(F.col("_ok")).select("partition", "offset", *TYPED)
 
 
 def first_rejection(records: DataFrame) -> DataFrame:
@@ -116,10 +128,11 @@ def first_rejection(records: DataFrame) -> DataFrame:
     offset, reason and decoded line, and ``records_before``: how many records
     arrived before it and would have been parsed.
     """
-    numbered = with_reason(arrival_positions(records))
-    bad = numbered.filter(F.col("reason").isNotNull())
+    numbered = lines.annotate(arrival_positions(records))
+    bad = rows_where(numbered, F.col("reason").isNotNull(),
+                     ["arrival_pos", "partition", "offset", "reason", "_line"])
     first = bad.agg(F.min_by(F.struct("arrival_pos", "partition", "offset", "reason",
-                                      lines.decoded(F.col("value")).alias("line")),
+                                      F.col("_line").alias("line")),
                              "arrival_pos").alias("r"))
     return (first.filter(F.col("r").isNotNull())
             .select("r.arrival_pos", "r.partition", "r.offset", "r.reason", "r.line",

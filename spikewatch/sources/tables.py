@@ -13,9 +13,21 @@ RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "
 BLACKLIST_COLUMNS = ["line_no", "id", "client_id", "is_blacklisted"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table already arrives in many splits and is returned unchanged; a
+    small file with a single row group would otherwise keep every map-side
+    step (parsing, validation) in one task. Filters and column pruning still
+    reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table by name."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
