@@ -121,7 +121,7 @@ def order_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pooled_baseline_global(spark: SparkSession, folder: str) -> DataFrame:
-    """The never-reset pooled baseline across all clients, as one task of the original job."""
+    """The never-reset pooled baseline across all clients, as a single task accumulates it."""
     return reports.pooled_baseline(src.transactions(spark, folder)).select("seq", "client_avg", "rule")
 
 
@@ -152,7 +152,7 @@ def mean_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screen_pooled_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """The pooled baseline the original job emits at parallelism one, over the topic's records."""
+    """The never-reset pooled baseline across all clients, over the topic's records in arrival order."""
     cfg = settings.job_settings(src.job_config(spark, folder))
     recs = records.of_topic(src.tx_records(spark, folder), cfg.source_topic)
     numbered = records.arrival_positions(recs)
@@ -316,7 +316,7 @@ def validate_tx_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the original fail-fast ingest stops: the earliest-arriving rejected record.
+    """Where a fail-fast ingest stops: the earliest-arriving rejected record.
 
     ``records.parse_strict`` is the fail-fast parser itself; this report names
     the record at which it would stop and how many records precede it.

@@ -207,7 +207,7 @@ def pooled_baseline(transactions: DataFrame, scope: Sequence[str] = (), window_s
 
     For row ``r``: ``client_avg = sum(hist_sum) / sum(hist_n)`` over rows with
     ``order_key <= order_key(r)`` in the same ``scope`` (all rows for an empty
-    scope, as one task of the original job saw them). The running totals are
+    scope, as a single never-reset accumulator sees them). The running totals are
     carried across ranges of the order, so neither a global scope nor a hot
     client lands in one task.
     """

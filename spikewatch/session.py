@@ -35,11 +35,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    return df.checkpoint(eager=True)
-
-
 def broadcast_if_small(df: DataFrame, key_cols: list[str],
                        max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Return ``F.broadcast(df)`` when its measured size is within ``max_bytes``.

@@ -107,7 +107,7 @@ def rejected(records: DataFrame) -> DataFrame:
 def parse_strict(records: DataFrame) -> DataFrame:
     """Typed transactions; evaluating the result fails at a record the parser rejects.
 
-    This is the original ingest behaviour: one bad line stops the job. The
+    Fail-fast ingest: one bad line stops the job. The
     error quotes the record's partition, offset, reason and text.
     """
     checked = lines.annotate(records.select("partition", "offset", "value"))

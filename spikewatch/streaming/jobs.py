@@ -1,6 +1,6 @@
 """Streaming jobs: sources, the screening pipeline and its sinks.
 
-The pipeline is the original job re-expressed in Structured Streaming::
+The screening pipeline in Structured Streaming::
 
     topic records -> parse (bad records to quarantine) -> drop blacklisted clients
       -> per-client stateful scoring -> text records -> output topic

@@ -97,7 +97,7 @@ def test_stream_variants_equal_batch(spark):
         assert_same_rows(got, want.toPandas(), ["seq"], cols=["seq", col, "rule"])
 
 
-def test_original_eviction_shortens_late_history(spark):
+def test_tight_retention_shortens_late_history(spark):
     # Made-up rows; the last one arrives late, after its history has been evicted.
     rows = [(1, "A", 0, 10.0), (2, "A", 4000, 20.0), (3, "A", 2000, 60.0), (4, "A", 5000, 70.0),
             (5, "A", 20000, 5.0), (6, "B", 21000, 5.0), (7, "A", 3000, 50.0)]
