@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.exact import PARTS, amount_parts, finish_mean, finish_sum, zero_part
 
-DEFAULT_BUCKET_MS = 600_000
+DEFAULT_BUCKET_MS = 60_000
 T = "event_time_ms"
 
 
