@@ -160,7 +160,7 @@ def publish(scored: DataFrame, table: str, checkpoint: str, sink_topic: str, *,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.drop("n_rows", "n_flagged").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        batch.drop("n_rows", "n_flagged", "max_seen_ms").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
         out = sink_records(batch, sink_topic)
         if kafka_servers:
             (out.select("topic", "key", "value").write.format("kafka")
