@@ -328,3 +328,29 @@ SOURCE_TOPIC_RECORDS = f"""
 WITH settings AS ({EFFECTIVE_SETTINGS})
 SELECT "partition", "offset", "timestamp", key, value FROM tx_records
 WHERE topic = (SELECT value FROM settings WHERE key = 'source.topic')"""
+
+
+def _flag_counts(window_s: int) -> str:
+    factors = "VALUES (2.0), (3.0), (5.0), (10.0)"
+    return "(" + _scored_cte(window_s * 1000) + f""",
+grid(factor) AS ({factors})
+SELECT CAST({window_s} AS INTEGER) AS window_s, CAST(g.factor AS DOUBLE) AS factor,
+  (SELECT count(*) FROM final) AS n_scored,
+  count(*) FILTER (WHERE {_rule("f.amount", "f.client_avg", "g.factor")}) AS n_flagged
+FROM grid g, final f GROUP BY g.factor)"""
+
+
+FLAG_COUNTS_BY_WINDOW_AND_FACTOR = "\nUNION ALL\n".join(_flag_counts(w) for w in (5, 60, 3600, 86400))
+
+SMALLEST_FACTOR_WITH_AT_MOST_ONE_PERCENT_FLAGGED = _scored_cte(5000) + f""",
+with_history AS (SELECT * FROM final WHERE hist_n > 0),
+candidates(factor) AS (SELECT 1.0 + 0.5 * i FROM range(39) t(i)),
+shares AS (
+  SELECT c.factor, count(*) FILTER (WHERE {_rule("w.amount", "w.client_avg", "c.factor")})
+    / (SELECT count(*) FROM with_history) AS flagged_share
+  FROM candidates c, with_history w GROUP BY c.factor
+)
+SELECT (SELECT min(factor) FROM shares WHERE flagged_share <= 0.01) AS factor,
+  (SELECT flagged_share FROM shares WHERE factor = (SELECT min(factor) FROM shares WHERE flagged_share <= 0.01))
+    AS flagged_share,
+  (SELECT count(*) FROM with_history) AS n_with_history"""

@@ -44,6 +44,8 @@ CASES = [
     ("record_redeliveries", sql.RECORD_REDELIVERY_GROUPS, ["first_partition", "first_offset"]),
     ("config_settings", sql.EFFECTIVE_SETTINGS, ["key"]),
     ("kafka_ingest", sql.SOURCE_TOPIC_RECORDS, ["partition", "offset"]),
+    ("factor_sweep", sql.FLAG_COUNTS_BY_WINDOW_AND_FACTOR, ["window_s", "factor"]),
+    ("factor_calibration", sql.SMALLEST_FACTOR_WITH_AT_MOST_ONE_PERCENT_FLAGGED, None),
 ]
 
 
