@@ -47,6 +47,8 @@ from pyspark.sql import functions as F
 from spikewatch.functions.exact import PARTS, amount_parts, finish_mean, finish_sum, zero_part
 
 DEFAULT_BUCKET_MS = 60_000
+# Largest (client, bucket) partition that one task ranks and scans whole.
+DEFAULT_MAX_GROUP_ROWS = 1 << 22
 T = "event_time_ms"
 
 
@@ -98,25 +100,72 @@ def _accumulate(df: DataFrame, deltas: dict[str, Column], query: Column) -> Data
     return df.select(*[acc.get(c, F.col(c)) for c in df.columns])
 
 
-def _arrival_order(df: DataFrame, levels: int, window_ms: int) -> DataFrame:
+def _arrival_order(df: DataFrame, levels: int, window_ms: int, split_from: int | None = None) -> DataFrame:
     """Accumulate arrival-order history parts level by level.
 
     Each level is one sort and one window pass over the same partitions; the
     level's sums are folded into six accumulators straight away, so the rows
-    that the next level sorts stay narrow.
+    that the next level sorts stay narrow. With ``split_from = S`` the rows
+    are partitioned by ``(client_id, _b, r >> S)``: levels below ``S`` stay
+    inside those chunks, and the levels from ``S`` up, whose blocks span
+    chunks, are computed by ``_spread_level``.
     """
     query = ~F.col("_ctx")
     df = df.select("*", *[zero_part(p).alias(f"_h_{p}") for p in PARTS])
-    for lvl in range(levels):
+    local_levels = levels if split_from is None else min(levels, split_from)
+    chunk = [] if split_from is None else [F.shiftrightunsigned(F.col("_r"), split_from)]
+    for lvl in range(local_levels):
         blk = F.shiftrightunsigned(F.col("_r"), lvl + 1)
         half = F.shiftrightunsigned(F.col("_r"), lvl).bitwiseAND(F.lit(1))
-        partition = [F.col("client_id"), F.col("_b"), blk]
+        partition = [F.col("client_id"), F.col("_b"), *chunk, blk]
         contributor = (half == 0) & F.col("_c")
         deltas = {p: _range_delta(partition, contributor, window_ms, p) for p in PARTS}
         df = _accumulate(df, deltas, query & (half == 1))
+    for lvl in range(local_levels, levels):
+        df = _spread_level(df, lvl, window_ms)
     return df
 
 
+def _spread_level(df: DataFrame, lvl: int, window_ms: int) -> DataFrame:
+    """One divide-and-conquer level computed without putting a block in one task.
+
+    For the upper half of each block, the sum over the lower half with
+    ``t in [t(i) - W, t(i)]`` is ``P(t(i)) - P(t(i) - W - 1)``, where ``P(x)``
+    sums the lower half's rows with ``t <= x``. Each query row adds two probe
+    rows, at ``t(i)`` and at ``t(i) - W - 1``, to the lower half's rows; a
+    running total in ``(t, kind)`` order (carried across ranges of ``t``, see
+    ``spikewatch.operators.running``) gives ``P`` at every probe, and the two
+    probes of a row are added up with their signs. Needs ``spark.checkpoint.dir``.
+    """
+    from spikewatch.operators.running import running
+
+    # The level reads its input three times; a reliable checkpoint in the shared
+    # folder keeps the plan from growing with every level.
+    df = df.checkpoint(eager=True)
+    blk = F.shiftrightunsigned(F.col("_r"), lvl + 1).alias("_blk")
+    half = F.shiftrightunsigned(F.col("_r"), lvl).bitwiseAND(F.lit(1))
+    scope = ["client_id", "_b", "_blk"]
+    contrib = df.filter((half == 0) & F.col("_c")).select(
+        "client_id", "_b", blk, F.col(T).alias("_t"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("long").alias("_q"), F.lit(True).alias("_plus"),
+        *[F.col(f"_p_{p}").alias(f"_v_{p}") for p in PARTS])
+    queries = df.filter((half == 1) & ~F.col("_ctx"))
+    probes = [queries.select("client_id", "_b", blk, (F.col(T) - offset).alias("_t"), F.lit(1).alias("_kind"),
+                             F.col("seq").alias("_q"), F.lit(plus).alias("_plus"),
+                             *[zero_part(p).alias(f"_v_{p}") for p in PARTS])
+              for offset, plus in ((0, True), (window_ms + 1, False))]
+    events = contrib.unionByName(probes[0]).unionByName(probes[1])
+    summed = running(events, "_t", ["_t", "_kind"], {f"_s_{p}": (F.col(f"_v_{p}"), "sum") for p in PARTS},
+                     scope=scope, inclusive=True)
+    signed = {p: F.when(F.col("_plus"), F.col(f"_s_{p}")).otherwise(-F.col(f"_s_{p}")) for p in PARTS}
+    per_row = (summed.filter(F.col("_q").isNotNull()).groupBy("_q")
+               .agg(*[F.sum(signed[p]).alias(f"_d_{p}") for p in PARTS]))
+    joined = df.join(per_row, df["seq"] == per_row["_q"], "left")
+    deltas = {p: F.coalesce(F.col(f"_d_{p}"), zero_part(p)) for p in PARTS}
+    out = _accumulate(joined, deltas, F.col("_q").isNotNull())
+    return out.drop("_q", *[f"_d_{p}" for p in PARTS])
+
+
 def _event_order_parts(window_ms: int) -> dict[str, Column]:
     """History parts in ``(t, seq)`` order: earlier times in the window plus equal times with smaller seq."""
     partition = [F.col("client_id"), F.col("_b")]
@@ -129,15 +178,17 @@ def _event_order_parts(window_ms: int) -> dict[str, Column]:
     return total
 
 
-def _levels_needed(df: DataFrame) -> int:
-    largest = (df.groupBy("client_id", "_b").count()
-               .agg(F.max("count").alias("m")).first()["m"]) or 0
+def _largest_group(df: DataFrame) -> int:
+    return (df.groupBy("client_id", "_b").count().agg(F.max("count").alias("m")).first()["m"]) or 0
+
+
+def _levels_for(largest: int) -> int:
     return max(0, math.ceil(math.log2(largest))) if largest > 1 else 0
 
 
 def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
                   contributes: Column | None = None, bucket_ms: int | None = None,
-                  levels: int | None = None) -> DataFrame:
+                  levels: int | None = None, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Add the history parts ``h_n, h_dec, h_xtra, h_nan, h_pinf, h_ninf`` to every row.
 
     ``rows`` needs ``seq`` (unique, arrival order), ``client_id``,
@@ -145,6 +196,9 @@ def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
     which ``contributes`` is true enter histories (all rows by default); every
     row gets its own history. ``order`` is ``"arrival"`` or ``"event"``.
     ``levels`` overrides the measured number of divide-and-conquer levels.
+    When one ``(client, bucket)`` partition holds more than ``max_group_rows``
+    rows, it is ranked and processed in chunks of at most that many rows, so
+    no task holds the whole partition.
     """
     window_ms = int(window_ms)
     if window_ms < 0:
@@ -158,24 +212,35 @@ def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
         parts = _event_order_parts(window_ms)
         df = df.select(*out_cols, "_ctx", *[parts[p].alias(f"h_{p}") for p in PARTS])
         return df.filter(~F.col("_ctx")).drop("_ctx")
-    n_levels = _levels_needed(df) if levels is None else int(levels)
-    rank = F.row_number().over(Window.partitionBy("client_id", "_b").orderBy("seq")) - 1
-    df = df.withColumn("_r", rank.cast("long"))
-    df = _arrival_order(df, n_levels, window_ms)
+    largest = _largest_group(df)
+    n_levels = _levels_for(largest) if levels is None else int(levels)
+    if largest <= max_group_rows:
+        rank = F.row_number().over(Window.partitionBy("client_id", "_b").orderBy("seq")) - 1
+        df = df.withColumn("_r", rank.cast("long"))
+        df = _arrival_order(df, n_levels, window_ms)
+    else:
+        from spikewatch.operators.running import running_count
+
+        split_from = max(0, int(math.floor(math.log2(max(max_group_rows, 1)))))
+        df = running_count(df, "seq", ["seq"], "_r1", scope=["client_id", "_b"])
+        df = df.withColumn("_r", F.col("_r1") - 1).drop("_r1")
+        df = df.repartition("client_id", "_b", F.shiftrightunsigned(F.col("_r"), split_from))
+        df = _arrival_order(df, n_levels, window_ms, split_from=split_from)
     df = df.select(*out_cols, "_ctx", *[F.col(f"_h_{p}").alias(f"h_{p}") for p in PARTS])
     return df.filter(~F.col("_ctx")).drop("_ctx")
 
 
 def trailing_average(rows: DataFrame, window_ms: int, *, order: str = "arrival",
                      contributes: Column | None = None, bucket_ms: int | None = None,
-                     keep_parts: bool = False) -> DataFrame:
+                     keep_parts: bool = False, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Each row with ``hist_n``, ``hist_sum`` and ``client_avg`` of its trailing history.
 
     ``hist_sum`` is the exact sum rounded to double (IEEE for NaN and
     infinities); ``client_avg`` is ``hist_sum / hist_n``, 0.0 for an empty
     history.
     """
-    df = history_parts(rows, window_ms, order=order, contributes=contributes, bucket_ms=bucket_ms)
+    df = history_parts(rows, window_ms, order=order, contributes=contributes, bucket_ms=bucket_ms,
+                       max_group_rows=max_group_rows)
     out = df.withColumn("hist_n", F.col("h_n")) \
         .withColumn("hist_sum", finish_sum("h_")) \
         .withColumn("client_avg", finish_mean("h_"))

@@ -111,3 +111,19 @@ def test_running_totals_across_chunks(spark, chunks):
         earlier = [t for s, c, t, a in rows if c == r["client_id"] and s < r["seq"]]
         assert r["cnt"] == len(earlier)
         assert r["mx"] == (max(earlier) if earlier else None)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+@pytest.mark.parametrize("max_group_rows", [1, 4, 16])
+def test_oversized_partitions_are_chunked_exactly(spark, seed, max_group_rows):
+    """Partitions above the row budget are ranked and summed in chunks; results stay exact."""
+    rows = make_rows(seed, n=90)
+    df = spark.createDataFrame(rows, "seq long, client_id string, event_time_ms long, amount double")
+    got = history.trailing_average(df, 5000, bucket_ms=20000, max_group_rows=max_group_rows).collect()
+    want = brute(rows, 5000, "arrival")
+    assert len(got) == len(rows)
+    for r in got:
+        n, total, avg = want[r["seq"]]
+        assert r["hist_n"] == n, (r, want[r["seq"]])
+        assert same(r["hist_sum"], total)
+        assert same(r["client_avg"], avg)
