@@ -43,3 +43,24 @@ def test_screen_plan_stays_in_the_jvm(spark, data_root):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_backfill_filter_and_columns_reach_the_scan(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    out = screening.backfill_range(src.transactions(spark, folder), src.blacklist_entries(spark, folder),
+                                   1747008000000, 1747094400000)
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = out._jdf.queryExecution().explainString(mode)
+    scans = [block for block in text.split("\n\n") if "Scan parquet" in block and "transactions.parquet" in block]
+    assert scans, text
+    pushed = [line for line in scans[0].split("\n") if line.startswith("PushedFilters")][0]
+    schema = [line for line in scans[0].split("\n") if line.startswith("ReadSchema")][0]
+    assert "GreaterThanOrEqual(event_time_ms" in pushed and "LessThan(event_time_ms" in pushed
+    assert "event_time:" not in schema
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark, data_root):
+    small = src.spread(spark.read.parquet(f"{data_root}/sf0.001/transactions.parquet"))
+    assert small.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert src.spread(wide) is wide
