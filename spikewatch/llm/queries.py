@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import exact_duplicates, mixing, sharding
+from spikewatch.llm import exact_duplicates, mixing, packing, sharding
 
 SHARDS = 24
 
@@ -37,3 +39,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     weights = mixing.cycled_weights(docs, "source", [5, 2, 1])
     mixed = mixing.mix_sources(docs, weights, share=1.5, max_epochs=2)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each part of each document's tokens lies in training sequences of 2048 tokens."""
+    parts = packing.token_parts(documents(spark, folder), os.environ["TOKENIZER_DIR"])
+    return packing.pack(parts.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
