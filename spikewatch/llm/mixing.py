@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_RUN = 200_000
+LEAST_RUNS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -69,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float, max_epochs: f
     one are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
-    runs = max(1, math.ceil(docs.count() / rows_per_run))
+    runs = max(LEAST_RUNS, math.ceil(docs.count() / rows_per_run))
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`")), 12)
     sized = (docs.withColumn("size", word_count(F.col(f"`{text}`"))).withColumn("__draw", drawn)
              .withColumn("__run", F.floor(F.col("__draw") / F.lit(2.0**52) * runs).cast("int")))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import exact_duplicates, mixing, packing, sharding
+from spikewatch.llm import exact_duplicates, mixing, packing, sharding, toxicity
 
 SHARDS = 24
 
@@ -45,3 +45,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each part of each document's tokens lies in training sequences of 2048 tokens."""
     parts = packing.token_parts(documents(spark, folder), os.environ["TOKENIZER_DIR"])
     return packing.pack(parts.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """One document in five, by its id, is never learned from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled documents that are not held out."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from spikewatch.llm.wordhash import span_hashes, text_slices
+from spikewatch.llm.wordhash import SpanHasher, text_slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 
 class WordwiseEncoder:
@@ -72,7 +72,7 @@ class WordwiseEncoder:
         ends = np.append(starts[1:], len(data))
         regular = (data[starts] == 0x20) & visible[ends - 1] if len(starts) else np.zeros(0, dtype=bool)
         places = np.zeros(len(starts), dtype=np.int64)
-        hashes, first, which = np.unique(span_hashes(data, starts[regular], ends[regular]),
+        hashes, first, which = np.unique(SpanHasher(data)(starts[regular], ends[regular]),
                                          return_index=True, return_inverse=True)
         known = np.fromiter((self.places.get(h, -1) for h in hashes.tolist()), dtype=np.int64, count=len(hashes))
         if (new := np.flatnonzero(known < 0)).size:

@@ -44,15 +44,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                fold_case: bool = False) -> np.ndarray:
-    """A hash of each byte span ``[start, end)``; equal bytes give equal hashes.
+class SpanHasher:
+    """Hashes of byte spans of ``data``; equal bytes give equal hashes.
 
     ``fold_case`` treats A-Z like a-z.
     """
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_FOLDED if fold_case else _LETTERS)[data] * powers(BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts])
+
+    def __init__(self, data: np.ndarray, fold_case: bool = False):
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((_FOLDED if fold_case else _LETTERS)[data] * powers(BASE, len(data)), out=self.sums[1:])
+        self.shift = powers(BASE_INVERSE, len(data) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts])
 
 
 @dataclass
@@ -67,7 +71,7 @@ class Words:
     first: np.ndarray
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
-        return span_hashes(self.data, self.starts, self.ends, fold_case)
+        return SpanHasher(self.data, fold_case)(self.starts, self.ends)
 
     @property
     def owner(self) -> np.ndarray:
