@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import exact_duplicates, mixing, packing, sharding, toxicity
+from spikewatch.llm import exact_duplicates, mixing, near_duplicates, packing, sharding, toxicity
 
 SHARDS = 24
 
@@ -59,3 +59,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.fit(docs, labels))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates: 85 % or more of their three-word shingles are shared."""
+    return near_duplicates.near_duplicates(documents(spark, folder), width=3, percent=85).select(
+        "doc_id", "n_shingles", "component_id", "kept")
