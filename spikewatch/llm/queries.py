@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import exact_duplicates, mixing, near_duplicates, packing, sharding, toxicity
+from spikewatch.llm import exact_duplicates, mixing, near_duplicates, packing, sharding, top_k, toxicity
 
 SHARDS = 24
 
@@ -65,3 +65,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates: 85 % or more of their three-word shingles are shared."""
     return near_duplicates.near_duplicates(documents(spark, folder), width=3, percent=85).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return top_k.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5).select("query_id", "rank", "vec_id", "score")
