@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.llm.components import components, stored
@@ -16,8 +16,8 @@ from spikewatch.llm.wordhash import Words, mix, window_hashes, word_slices
 BANDS = 32
 BAND_ROWS = 8
 HASHES = BANDS * BAND_ROWS
-BLOCK = 4096
-STAR_ROUNDS = 2
+BUCKET_BLOCK = 4096
+FAMILY_BLOCK = 64
 
 _draws = np.random.default_rng(99)
 _FACTORS = _draws.integers(0, 1 << 31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -119,96 +119,93 @@ def _runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def _pairs_in_runs(run: np.ndarray, side_a: np.ndarray, side_b: np.ndarray, component: np.ndarray,
-                   bits: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of rows (i, j, estimate) of one run but different components that look similar enough."""
-    size = np.bincount(run)[run]
-    small = np.flatnonzero(size <= 64)
-    for lag in range(1, 64):
-        at = np.flatnonzero(run[small[:-lag]] == run[small[lag:]])
-        if not len(at):
-            break
-        i, j = small[at], small[at + lag]
-        apart = (component[i] != component[j]) & ((side_a[i] & side_b[j]) | (side_a[j] & side_b[i]))
-        i, j = i[apart], j[apart]
-        estimate = similarity(bits[i], bits[j])
-        yield i[estimate >= least], j[estimate >= least], estimate[estimate >= least]
-    large = np.flatnonzero(size > 64)
-    for number in np.unique(run[large]):
-        members = np.flatnonzero(run == number)
-        if (component[members] == component[members[0]]).all():
-            continue
-        rows, columns = members[side_a[members]], members[side_b[members]]
-        for at in range(0, len(rows), 64):
-            block = rows[at:at + 64]
-            estimate = similarity(bits[block][:, None, :], bits[columns][None, :, :])
-            fits = (estimate >= least) & (component[block][:, None] != component[columns][None, :])
-            x, y = np.nonzero(fits)
-            yield block[x], columns[y], estimate[x, y]
+def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that join rows 0 to n - 1 just as all their links would.
 
+    ``linked(i, others)`` says which of ``others`` are linked with i. Every row is compared
+    with the rows that nothing has reached yet, so a large group of like rows is joined in a few steps.
+    """
+    left, reached = np.arange(n), []
+    while len(left):
+        if reached:
+            i = reached.pop()
+        else:
+            i, left = int(left[0]), left[1:]
+        found = linked(i, left) if len(left) else left.astype(bool)
+        for j in left[found].tolist():
+            yield i, j
+            reached.append(j)
+        left = left[~found]
 
-def candidates(buckets: DataFrame, labels: DataFrame, least: float, best: int | None, seed: int) -> DataFrame:
-    """Pairs (a, b, more) of different components to compare, out of every bucket.
 
-    Without ``best``, every member is paired with its bucket's leader, the
-    first in an order drawn from ``seed``. Otherwise each member of a smaller component is paired
-    with the ``best`` most similar members of others; ``more`` says that some were left out.
+def in_blocks(members: DataFrame, group: str, rows: Column, block: Column) -> DataFrame:
+    """Split groups of more than ``block`` of their ``rows`` so that every two members still meet.
+
+    Adds ``block_a`` and ``block_b``; members meet where group and both numbers are equal.
     """
-    joined = (buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-              .repartition("bucket", "block_a", "block_b").sortWithinPartitions("bucket", "block_a", "block_b")
-              .select("bucket", "block_a", "block_b", "side", "id", "component", "bits"))
+    blocks = F.ceil(rows / block).cast("int")
+    mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    meetings = F.transform(F.sequence(F.lit(0), blocks - 1),
+                           lambda o: F.struct(F.least(o, mine).alias("block_a"), F.greatest(o, mine).alias("block_b")))
+    kept = [c for c in members.columns if c != "count"]
+    split = members.select(*kept, F.explode(meetings).alias("m")).select(*kept, "m.*")
+    keys = [group, "block_a", "block_b"]
+    return split.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def _groups(table: pa.Table, keys: list[str]) -> Iterator[pa.Table]:
+    columns = [table.column(k).to_numpy() for k in keys]
+    change = np.any([np.diff(c) != 0 for c in columns], axis=0)
+    bounds = [0, *(np.flatnonzero(change) + 1).tolist(), table.num_rows]
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        if b - a > 1:
+            yield table.slice(a, b - a)
+
+
+def alike(buckets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all members of a bucket whose estimated similarity is ``least`` or more."""
     keys = ["bucket", "block_a", "block_b"]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, keys):
-            columns = {c: table.column(c).to_numpy() for c in [*keys, "side", "id", "component"]}
-            change = np.any([np.diff(columns[k], prepend=columns[k][0]) != 0 for k in keys], axis=0)
-            run = np.cumsum(change)
-            ids, component, side = columns["id"], columns["component"], columns["side"]
-            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
-            if best is None:
-                order = np.lexsort([mix(ids.astype(np.uint64) + np.uint64(seed)), run])
-                leader = order[np.flatnonzero(np.diff(run, prepend=-1))][run]
-                apart = np.flatnonzero(component != component[leader])
-                fits = apart[similarity(bits[apart], bits[leader[apart]]) >= least]
-                a, b, more = ids[fits], ids[leader[fits]], np.zeros(len(fits), dtype=bool)
-            else:
-                found = list(_pairs_in_runs(run, side != 1, side != 0, component, bits, least))
-                i, j, estimate = (np.concatenate([f[k] for f in found] or [np.zeros(0, int)]) for k in range(3))
-                group = mix(component.astype(np.uint64)) + mix(run.astype(np.uint64))
-                _, of, n = np.unique(group, return_inverse=True, return_counts=True)
-                weight = n[of]
-                swap = (weight[i] > weight[j]) | ((weight[i] == weight[j]) & (component[i] > component[j]))
-                i, j = np.where(swap, j, i), np.where(swap, i, j)
-                order = np.lexsort([ids[j], -estimate, i])
-                i, j = i[order], j[order]
-                rank = np.arange(len(i)) - np.searchsorted(i, i)
-                a, b, more = ids[i[rank < best]], ids[j[rank < best]], (rank == best - 1)[rank < best]
-                more &= np.append(i[1:] == i[:-1], False)[rank < best] if len(i) else more
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(more)],
-                                             names=["a", "b", "more"])
-
-    return joined.mapInArrow(compare, "a long, b long, more boolean")
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets have 100 * intersection >= percent * union."""
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b"))
+            a, b = [], []
+            for group in _groups(table, keys):
+                ids = group.column("id").to_numpy()
+                bits = np.frombuffer(b"".join(group.column("bits").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+                for i, j in spanning_links(len(ids), lambda i, others: similarity(bits[i], bits[others]) >= least):
+                    a.append(ids[i])
+                    b.append(ids[j])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return buckets.mapInArrow(compare, "a long, b long").distinct()
+
+
+def confirmed(families: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all members of a family with 100 * intersection >= percent * union of whole sets."""
+    keys = ["family", "block_a", "block_b"]
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                sets = [[s for words in word_slices(part.column(c)) for s in shingle_sets(words, width)] for c in (2, 3)]
-                linked = []
-                for x, y in zip(*sets):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        for table in _runs(batches, keys):
+            a, b = [], []
+            for group in _groups(table, keys):
+                ids, texts = group.column("id").to_numpy(), group.column("text").combine_chunks()
+                sets = [s for words in word_slices(texts) for s in shingle_sets(words, width)]
+                sizes = np.array([len(s) for s in sets])
+                starts = np.cumsum(sizes) - sizes
+                distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+
+                def linked(i: int, others: np.ndarray) -> np.ndarray:
+                    mine = np.zeros(len(distinct), dtype=np.int64)
+                    mine[codes[starts[i]:starts[i] + sizes[i]]] = 1
+                    shared = np.add.reduceat(mine[codes], starts)[others]
+                    return 100 * shared >= percent * (sizes[i] + sizes[others] - shared)
 
-    return both.mapInArrow(confirm, "a long, b long")
+                for i, j in spanning_links(len(ids), linked):
+                    a.append(ids[i])
+                    b.append(ids[j])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return families.mapInArrow(confirm, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -220,59 +217,36 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     reach; it is named by its smallest key, whose document is kept.
 
     Documents with equal sets stand for one. The others meet in the buckets of
-    their signature bands, of which a pair at the limit shares at least one but
-    for a few in 100,000. First all members of a bucket are compared with one of them, which
-    joins a large group at once. Then only members of still separate components
-    are compared, the most similar first, until no pair in any bucket is left
-    that could join two. Large buckets are compared in blocks.
-
-    Keys must be whole numbers and not null; rows that share a key are taken as one document's
-    and must have one text. Null texts and texts without words have no shingles
-    and are linked with nothing. An empty table gives an empty table. Other
-    columns are not used.
+    their signature bands; of the pairs at the limit, all but a few in 100,000
+    share one. Members that look alike by their packed bits form families, and
+    the members of a family are compared by their whole sets. Both steps give
+    as many links as join a group, not all of its pairs, and large groups are
+    compared in blocks.
+
+    Keys must be whole numbers and not null; rows that share a key must have
+    one text. Null texts and texts without words have no shingles and are
+    linked with nothing. An empty table gives an empty table. Other columns are
+    not used.
     """
     own = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
     known = stored(sketches(own, width), "near-sketches")
     sets = ["n", "set_a", "set_b"]
     classes = stored(known.where("n > 0").groupBy(*sets).agg(F.min("id").alias("class")), "near-classes")
-    ones = known.join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    ones = known.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     spread = ones.select("id", "bits", F.explode("bands").alias("bucket"))
     sizes = spread.groupBy("bucket").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / F.lit(BLOCK)).cast("int")
-    mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    every = F.sequence(F.lit(0), blocks - 1)
-    meetings = F.transform(every, lambda o: F.struct(
-        F.least(o, mine).alias("block_a"), F.greatest(o, mine).alias("block_b"),
-        F.when(o == mine, F.lit(2)).when(mine < o, F.lit(0)).otherwise(F.lit(1)).alias("side")))
-    buckets = stored(spread.join(sizes, "bucket").select("bucket", "id", "bits", F.explode(meetings).alias("m"))
-                     .select("bucket", "id", "bits", "m.*"), "near-buckets")
-    texts = stored(own.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "near-texts")
-
+    buckets = in_blocks(spread.join(sizes, "bucket"), "bucket", F.col("count"), F.lit(BUCKET_BLOCK))
     limit = percent / 100
     agree = 0.25 + 0.75 * limit
     least = limit - 5 * math.sqrt(agree * (1 - agree) / HASHES) / 0.75
-    spark = docs.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "id long, component long")
-    seen, step, best = links, 0, 8
-    while True:
-        star = step < STAR_ROUNDS
-        found = stored(candidates(buckets, labels, least, None if star else best, step)
-                       .groupBy("a", "b").agg(F.max("more").alias("more")), "near-pairs")
-        fresh = found.select("a", "b").join(seen, ["a", "b"], "left_anti")
-        new = stored(confirmed(fresh, texts, width, percent), "near-links")
-        if new.take(1):
-            links = links.unionByName(new)
-            labels = stored(components(links), "near-components")
-        if not star:
-            if not found.where("more").take(1):
-                break
-            best *= 8
-        seen = seen.unionByName(fresh)
-        step += 1
+    families = stored(components(stored(alike(buckets, least), "near-alike")), "near-families")
+    sizes = families.groupBy("component").count()
+    members = (families.join(sizes, "component").select("id", F.col("component").alias("family"), "count")
+               .join(own, "id"))
+    block = F.greatest(F.lit(FAMILY_BLOCK), F.ceil(2 * F.sqrt("count")))
+    links = stored(confirmed(in_blocks(members, "family", F.col("count"), block), width, percent), "near-links")
     placed = known.join(classes, sets, "left").select("id", "n", F.coalesce("class", "id").alias("class"))
     component = F.coalesce("component", "class")
-    return (placed.join(labels.withColumnRenamed("id", "class"), "class", "left")
+    return (placed.join(components(links).withColumnRenamed("id", "class"), "class", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     (F.col("id") == component).alias("kept")))
-
