@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import exact_duplicates, mixing, near_duplicates, packing, sharding, top_k, toxicity
+from spikewatch.llm import (exact_duplicates, mixing, near_duplicates, packing, repeated_passages, secrets,
+                            sharding, top_k, toxicity, url_rules)
 
 SHARDS = 24
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+             "net/es/": "block", "net/fr/": "block"}
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +74,32 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return top_k.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5).select("query_id", "rank", "vec_id", "score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by what its host's rules say of similar paths."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 or more words that start earlier in the corpus."""
+    cut = repeated_passages.drop_repeats(documents(spark, folder), width=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"] == kind)
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
