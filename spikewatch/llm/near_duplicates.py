@@ -233,9 +233,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     sets = ["n", "set_a", "set_b"]
     classes = stored(known.where("n > 0").groupBy(*sets).agg(F.min("id").alias("class")), "near-classes")
     ones = known.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    spread = ones.select("id", "bits", F.explode("bands").alias("bucket"))
+    spread = ones.select("id", F.explode("bands").alias("bucket"))
     sizes = spread.groupBy("bucket").count().where("count > 1")
-    buckets = in_blocks(spread.join(sizes, "bucket"), "bucket", F.col("count"), F.lit(BUCKET_BLOCK))
+    buckets = in_blocks(spread.join(sizes, "bucket").join(ones.select("id", "bits"), "id"), "bucket", F.col("count"), F.lit(BUCKET_BLOCK))
     limit = percent / 100
     agree = 0.25 + 0.75 * limit
     least = limit - 5 * math.sqrt(agree * (1 - agree) / HASHES) / 0.75
