@@ -22,6 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 EXACT_TYPE = DecimalType(38, 12)
+# Amounts that fit are summed as decimals; their sums then leave room in EXACT_TYPE.
+AMOUNT_TYPE = DecimalType(32, 12)
+# Spark keeps all twelve decimals of a sum or difference of two of these.
+TERM_TYPE = DecimalType(37, 12)
+# A sum that fits is divided as a decimal, so that the mean is rounded once.
+DIVIDED_TYPE = DecimalType(27, 12)
 PARTS = ("n", "dec", "xtra", "nan", "pinf", "ninf")
 
 
@@ -32,7 +38,7 @@ def zero_dec() -> Column:
 
 def amount_parts(amount: Column, weight: Column | None = None) -> dict[str, Column]:
     """Per-row parts of ``amount``; a false ``weight`` makes all parts zero."""
-    dec = amount.try_cast(EXACT_TYPE)
+    dec = amount.try_cast(AMOUNT_TYPE).cast(EXACT_TYPE)
     exact = dec.isNotNull() & (dec.cast("double") == amount)
     finite = ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
     parts = {
@@ -70,9 +76,13 @@ def finish_sum(prefix: str = "") -> Column:
 
 
 def finish_mean(prefix: str = "") -> Column:
-    """Mean from parts: the double sum divided by the count, 0.0 when empty."""
-    n = F.col(f"{prefix}n")
-    return F.when(n == 0, F.lit(0.0)).otherwise(finish_sum(prefix) / n)
+    """Mean from parts, 0.0 when empty; the exact quotient rounded once while the sum fits ``DIVIDED_TYPE``."""
+    n, total = F.col(f"{prefix}n"), F.col(f"{prefix}dec").try_cast(DIVIDED_TYPE)
+    finite = (F.col(f"{prefix}nan") + F.col(f"{prefix}pinf") + F.col(f"{prefix}ninf")) == 0
+    exact = finite & (F.col(f"{prefix}xtra") == 0) & total.isNotNull() & (n < 10**10)
+    return (F.when(n == 0, F.lit(0.0))
+            .when(exact, (total / n.try_cast(DecimalType(10, 0))).cast("double"))
+            .otherwise(finish_sum(prefix) / n))
 
 
 def sum_parts(prefix: str = "", out_prefix: str | None = None) -> list[Column]:

@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign and ASCII digits (the id field, after the range check below).
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Two-digit day, month, hour, minute, second and a four-digit year.
-TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 # Decimal number with optional exponent and d/D/f/F suffix, or NaN / Infinity, with optional sign.
-AMOUNT_PATTERN = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))$"
+AMOUNT_PATTERN = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))\z"
 # Characters at or below U+0020, trimmed around the amount field.
-CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Reasons for rejecting a record, in the order they are checked.
 REASONS = ("null_value", "bad_utf8", "too_few_fields", "bad_id", "bad_time", "bad_amount")
 
@@ -35,7 +35,7 @@ def decoded(value: Column) -> Column:
 
 def fields(line: Column) -> Column:
     """Split at every comma and drop trailing empty fields."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def field(parts: Column, i: int) -> Column:
@@ -73,7 +73,7 @@ def parse_amount(text: Column) -> Column:
     negative = s.startswith("-")
     value = (F.when(body == "NaN", F.lit(float("nan")))
              .when(body == "Infinity", F.lit(float("inf")))
-             .otherwise(F.regexp_replace(body, "[fFdD]$", "").try_cast("double")))
+             .otherwise(F.regexp_replace(body, r"[fFdD]\z", "").try_cast("double")))
     return F.when(s.rlike(AMOUNT_PATTERN), F.when(negative, -value).otherwise(value))
 
 
@@ -103,7 +103,7 @@ def annotate(df: DataFrame, value: str = "value") -> DataFrame:
 
 # A CSV field: double-quoted (quotes doubled inside) or unquoted without a leading quote.
 CSV_FIELD = r'"(?:[^"]|"")*"|(?!")[^,]*'
-CSV_LINE = rf"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*$"
+CSV_LINE = rf"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*\z"
 
 
 def csv_fields(line: Column) -> Column:
@@ -111,7 +111,7 @@ def csv_fields(line: Column) -> Column:
 
     Null when the line does not follow the grammar (for example an unclosed quote).
     """
-    raw = F.regexp_extract_all(line, F.lit(f"(?:^|,)({CSV_FIELD})"), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CSV_FIELD})"), 1)
     unquoted = F.transform(raw, lambda f: F.when(
         f.startswith('"'),
         F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))

@@ -44,7 +44,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.exact import PARTS, amount_parts, finish_mean, finish_sum, zero_part
+from spikewatch.functions.exact import PARTS, TERM_TYPE, amount_parts, finish_mean, finish_sum, zero_part
 
 DEFAULT_BUCKET_MS = 60_000
 # Largest (client, bucket) partition that one task ranks and scans whole.
@@ -89,13 +89,18 @@ def _range_delta(partition: list[Column], contributor: Column, window_ms: int,
     by_t = Window.partitionBy(*partition).orderBy(F.col(T))
     upto = by_t.rangeBetween(Window.unboundedPreceding, upper)
     older = by_t.rangeBetween(Window.unboundedPreceding, -(window_ms + 1))
-    return (F.coalesce(F.sum(contrib).over(upto), zero_part(part))
-            - F.coalesce(F.sum(contrib).over(older), zero_part(part)))
+    return (_term(F.coalesce(F.sum(contrib).over(upto), zero_part(part)), part)
+            - _term(F.coalesce(F.sum(contrib).over(older), zero_part(part)), part))
+
+
+def _term(value: Column, part: str) -> Column:
+    """``value`` in the type whose sums and differences keep all decimals."""
+    return value.cast(TERM_TYPE) if part == "dec" else value
 
 
 def _accumulate(df: DataFrame, deltas: dict[str, Column], query: Column) -> DataFrame:
     """Add ``deltas`` to the ``_h_*`` accumulators of the query rows (one projection)."""
-    acc = {f"_h_{p}": F.when(query, F.col(f"_h_{p}") + deltas[p]).otherwise(F.col(f"_h_{p}")).alias(f"_h_{p}")
+    acc = {f"_h_{p}": F.when(query, _term(F.col(f"_h_{p}"), p) + _term(deltas[p], p)).otherwise(F.col(f"_h_{p}")).alias(f"_h_{p}")
            for p in PARTS}
     return df.select(*[acc.get(c, F.col(c)) for c in df.columns])
 

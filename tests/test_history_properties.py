@@ -8,7 +8,7 @@ across bucket boundaries.
 from __future__ import annotations
 
 import math
-from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -49,8 +49,10 @@ def brute(rows, window_ms, order, contributes=None):
         elif -math.inf in hist:
             total = -math.inf
         else:
-            total = float(sum((Decimal(repr(v)) for v in hist), Decimal(0)))
-        out[s] = (n, total, 0.0 if n == 0 else total / n)
+            exact = sum((Fraction(repr(v)) for v in hist), Fraction(0))
+            out[s] = (n, float(exact), 0.0 if n == 0 else float(exact / n))
+            continue
+        out[s] = (n, total, total / n)
     return out
 
 
