@@ -16,8 +16,10 @@ from spikewatch.llm.wordhash import Words, mix, window_hashes, word_slices
 BANDS = 32
 BAND_ROWS = 8
 HASHES = BANDS * BAND_ROWS
-BUCKET_BLOCK = 4096
-FAMILY_BLOCK = 64
+BUCKET_ROWS = 4096         # larger buckets are tied together without comparing signatures
+BLOCK_ROWS = 256           # documents, and shingles, of a family that are compared at once
+BLOCK_SHINGLES = 1 << 20
+PIVOTS = 16
 
 _draws = np.random.default_rng(99)
 _FACTORS = _draws.integers(0, 1 << 31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -119,38 +121,22 @@ def _runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that join rows 0 to n - 1 just as all their links would.
+def spanning_links(component: np.ndarray, asks: np.ndarray,
+                   linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links between rows, at least one of which ``asks``, that join ``component`` just as all such links would.
 
-    ``linked(i, others)`` says which of ``others`` are linked with i. Every row is compared
-    with the rows that nothing has reached yet, so a large group of like rows is joined in a few steps.
+    ``linked(i, others)`` says which of ``others`` are linked with i. Rows that are already joined
+    are not compared, so a large group of like rows is joined in a few steps.
     """
-    left, reached = np.arange(n), []
-    while len(left):
-        if reached:
-            i = reached.pop()
-        else:
-            i, left = int(left[0]), left[1:]
-        found = linked(i, left) if len(left) else left.astype(bool)
-        for j in left[found].tolist():
-            yield i, j
-            reached.append(j)
-        left = left[~found]
-
-
-def in_blocks(members: DataFrame, group: str, rows: Column, block: Column) -> DataFrame:
-    """Split groups of more than ``block`` of their ``rows`` so that every two members still meet.
-
-    Adds ``block_a`` and ``block_b``; members meet where group and both numbers are equal.
-    """
-    blocks = F.ceil(rows / block).cast("int")
-    mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), blocks - 1),
-                           lambda o: F.struct(F.least(o, mine).alias("block_a"), F.greatest(o, mine).alias("block_b")))
-    kept = [c for c in members.columns if c != "count"]
-    split = members.select(*kept, F.explode(meetings).alias("m")).select(*kept, "m.*")
-    keys = [group, "block_a", "block_b"]
-    return split.repartition(*keys).sortWithinPartitions(*keys)
+    component, rows = component.copy(), np.arange(len(component))
+    for i in np.flatnonzero(asks).tolist():
+        others = rows[(component != component[i]) & ((rows > i) | ~asks)]
+        if not len(others):
+            continue
+        for j in others[linked(i, others)].tolist():
+            if component[j] != component[i]:
+                yield i, j
+                component[component == component[j]] = component[i]
 
 
 def _groups(table: pa.Table, keys: list[str]) -> Iterator[pa.Table]:
@@ -162,50 +148,120 @@ def _groups(table: pa.Table, keys: list[str]) -> Iterator[pa.Table]:
             yield table.slice(a, b - a)
 
 
+def _signatures(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group.column("bits").to_pylist()), dtype=np.uint64).reshape(group.num_rows, -1)
+
+
+def _links(ids: np.ndarray, pairs: Iterable[tuple[int, int]]) -> pa.RecordBatch:
+    found = np.array(list(pairs), dtype=np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
+
+
 def alike(buckets: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that join all members of a bucket whose estimated similarity is ``least`` or more."""
-    keys = ["bucket", "block_a", "block_b"]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _runs(batches, keys):
-            a, b = [], []
-            for group in _groups(table, keys):
-                ids = group.column("id").to_numpy()
-                bits = np.frombuffer(b"".join(group.column("bits").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
-                for i, j in spanning_links(len(ids), lambda i, others: similarity(bits[i], bits[others]) >= least):
-                    a.append(ids[i])
-                    b.append(ids[j])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        for table in _runs(batches, ["bucket"]):
+            for group in _groups(table, ["bucket"]):
+                ids, bits = group.column("id").to_numpy(), _signatures(group)
+                yield _links(ids, spanning_links(np.arange(len(ids)), np.ones(len(ids), dtype=bool),
+                                                 lambda i, others: similarity(bits[i], bits[others]) >= least))
+
+    placed = buckets.repartition("bucket").sortWithinPartitions("bucket")
+    return placed.mapInArrow(compare, "a long, b long").distinct()
+
 
-    return buckets.mapInArrow(compare, "a long, b long").distinct()
+def families(ones: DataFrame, least: float) -> DataFrame:
+    """(id, component) for (id, bits, bands): documents that may be near duplicates share a component.
 
+    Members of one bucket are tied where their signatures look alike. A bucket of more than
+    ``BUCKET_ROWS`` is tied together as it stands: that loses no pair and moves no signatures.
+    """
+    spread = ones.select("id", F.explode("bands").alias("bucket"))
+    sizes = spread.groupBy("bucket").agg(F.count("id").alias("rows"), F.min("id").alias("first")).where("rows > 1")
+    shared = spread.join(sizes, "bucket")
+    compared = shared.where(F.col("rows") <= BUCKET_ROWS).select("id", "bucket").join(ones.select("id", "bits"), "id")
+    tied = shared.where(F.col("rows") > BUCKET_ROWS).select(F.col("id").alias("a"), F.col("first").alias("b"))
+    return components(stored(alike(compared, least).unionByName(tied), "near-alike"))
+
+
+def confirmed(members: DataFrame, width: int, percent: int, least: float) -> DataFrame:
+    """Links (a, b) with 100 * intersection >= percent * union of whole sets, as many as join the components.
 
-def confirmed(families: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all members of a family with 100 * intersection >= percent * union of whole sets."""
+    ``members`` (family, block_a, block_b, id, component, asks, bits, text) meet where the first three are equal.
+    """
     keys = ["family", "block_a", "block_b"]
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, keys):
-            a, b = [], []
             for group in _groups(table, keys):
-                ids, texts = group.column("id").to_numpy(), group.column("text").combine_chunks()
+                bits, texts = _signatures(group), group.column("text").combine_chunks()
                 sets = [s for words in word_slices(texts) for s in shingle_sets(words, width)]
                 sizes = np.array([len(s) for s in sets])
-                starts = np.cumsum(sizes) - sizes
                 distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+                coded = np.split(codes, np.cumsum(sizes)[:-1])
+                mine = np.zeros(len(distinct), dtype=bool)
 
                 def linked(i: int, others: np.ndarray) -> np.ndarray:
-                    mine = np.zeros(len(distinct), dtype=np.int64)
-                    mine[codes[starts[i]:starts[i] + sizes[i]]] = 1
-                    shared = np.add.reduceat(mine[codes], starts)[others]
-                    return 100 * shared >= percent * (sizes[i] + sizes[others] - shared)
+                    near = similarity(bits[i], bits[others]) >= least
+                    mine[coded[i]] = True
+                    shared = np.array([np.count_nonzero(mine[coded[j]]) for j in others[near]], dtype=np.int64)
+                    mine[coded[i]] = False
+                    near[near] = 100 * shared >= percent * (sizes[i] + sizes[others[near]] - shared)
+                    return near
+
+                yield _links(group.column("id").to_numpy(), spanning_links(
+                    group.column("component").to_numpy(), group.column("asks").to_numpy(), linked))
+
+    columns = [*keys, "id", "component", "asks", "bits", "text"]
+    placed = members.select(columns).repartition(*keys).sortWithinPartitions(*keys)
+    return placed.mapInArrow(confirm, "a long, b long")
 
-                for i, j in spanning_links(len(ids), linked):
-                    a.append(ids[i])
-                    b.append(ids[j])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return families.mapInArrow(confirm, "a long, b long")
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def _every(blocks: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), blocks - 1)
+
+
+def family_links(members: DataFrame, texts: DataFrame, width: int, percent: int, least: float) -> DataFrame:
+    """Confirmed links (a, b) that join all ``members`` (id, family, n, bits) of a family that any links join.
+
+    Large families are split into blocks of bounded size. A few members, the pivots, are in every
+    block, so that the parts of a family which its blocks find come together. Members that are then still
+    apart from their family's largest part are compared with the whole family.
+    """
+    sizes = members.groupBy("family").agg(F.count("id").alias("rows"), F.sum("n").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("rows") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES))
+    # A merge join at every size: the texts are never broadcast, however few families there are.
+    members = stored(members.join(sizes.withColumn("blocks", blocks), "family").join(texts.hint("merge"), "id"),
+                     "near-members")
+    pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit("pivot")), "rows") < PIVOTS)
+    own = F.when(pivot, _every(F.col("blocks"))).otherwise(F.array(_block(F.col("blocks"))))
+    first = members.select("*", F.explode(own).alias("block_a"), F.lit(0).cast("long").alias("block_b"),
+                           F.col("id").alias("component"), F.lit(True).alias("asks"))
+    links = stored(confirmed(first, width, percent, least), "near-links")
+    split = members.where("blocks > 1")
+    if split.isEmpty():
+        return links
+
+    parts = (split.select("id", "family", "n").join(components(links), "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    largest = (parts.groupBy("family", "component").count()
+               .groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    parts = stored(parts.join(largest, "family").withColumn("apart", F.col("component") != F.col("largest"))
+                   .drop("largest"), "near-parts")
+    counts = parts.groupBy("family").agg(
+        F.ceil(F.sum("n") / (4 * BLOCK_SHINGLES)).alias("all_blocks"),
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("n"))) / (4 * BLOCK_SHINGLES)).alias("apart_blocks"))
+    apart = parts.join(counts.where("apart_blocks > 0"), "family").join(split.select("id", "bits", "text"), "id")
+    everyone = apart.select("*", _block(F.col("all_blocks")).alias("block_a"),
+                            F.explode(_every(F.col("apart_blocks"))).alias("block_b"), F.lit(False).alias("asks"))
+    asking = apart.where("apart").select("*", F.explode(_every(F.col("all_blocks"))).alias("block_a"),
+                                         _block(F.col("apart_blocks")).alias("block_b"), F.lit(True).alias("asks"))
+    return stored(links.unionByName(confirmed(everyone.unionByName(asking), width, percent, least)), "near-all-links")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -220,8 +276,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     their signature bands; of the pairs at the limit, all but a few in 100,000
     share one. Members that look alike by their packed bits form families, and
     the members of a family are compared by their whole sets. Both steps give
-    as many links as join a group, not all of its pairs, and large groups are
-    compared in blocks.
+    as many links as join a group, not all of its pairs, and large families
+    are compared in blocks.
 
     Keys must be whole numbers and not null; rows that share a key must have
     one text. Null texts and texts without words have no shingles and are
@@ -233,18 +289,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     sets = ["n", "set_a", "set_b"]
     classes = stored(known.where("n > 0").groupBy(*sets).agg(F.min("id").alias("class")), "near-classes")
     ones = known.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    spread = ones.select("id", F.explode("bands").alias("bucket"))
-    sizes = spread.groupBy("bucket").count().where("count > 1")
-    buckets = in_blocks(spread.join(sizes, "bucket").join(ones.select("id", "bits"), "id"), "bucket", F.col("count"), F.lit(BUCKET_BLOCK))
     limit = percent / 100
     agree = 0.25 + 0.75 * limit
     least = limit - 5 * math.sqrt(agree * (1 - agree) / HASHES) / 0.75
-    families = stored(components(stored(alike(buckets, least), "near-alike")), "near-families")
-    sizes = families.groupBy("component").count()
-    members = (families.join(sizes, "component").select("id", F.col("component").alias("family"), "count")
-               .join(own, "id"))
-    block = F.greatest(F.lit(FAMILY_BLOCK), F.ceil(2 * F.sqrt("count")))
-    links = stored(confirmed(in_blocks(members, "family", F.col("count"), block), width, percent), "near-links")
+    family = stored(families(ones, least), "near-families").withColumnRenamed("component", "family")
+    links = family_links(family.join(ones.select("id", "n", "bits"), "id"), own, width, percent, least)
     placed = known.join(classes, sets, "left").select("id", "n", F.coalesce("class", "id").alias("class"))
     component = F.coalesce("component", "class")
     return (placed.join(components(links).withColumnRenamed("id", "class"), "class", "left")
