@@ -43,11 +43,18 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
             .load())
 
 
-def record_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def files_stream(spark: SparkSession, path: str, schema: StructType | str,
+                 max_files_per_trigger: int | None) -> DataFrame:
+    """Parquet files as a stream; without a limit, all that are new make one micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def record_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Records landed as parquet files with Kafka's schema, read as a stream in file order."""
-    return (spark.readStream.schema(RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+    return files_stream(spark, path, RECORD_SCHEMA, max_files_per_trigger)
 
 
 def of_topic(records: DataFrame, topic: str) -> DataFrame:

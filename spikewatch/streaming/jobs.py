@@ -29,10 +29,12 @@ TX_SCHEMA = ("seq BIGINT, id INT, client_id STRING, mcc STRING, event_time_ms BI
              "event_time TIMESTAMP, amount DOUBLE")
 
 
-def transaction_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Typed transactions landed as parquet files, read as a stream in file order."""
-    return (spark.readStream.schema(TX_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path).select(*TRANSACTION_COLUMNS))
+def transaction_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Typed transactions landed as parquet files, read as a stream in file order.
+
+    ``None`` takes all new files as one micro-batch.
+    """
+    return rec.files_stream(spark, path, TX_SCHEMA, max_files_per_trigger).select(*TRANSACTION_COLUMNS)
 
 
 def load_blocked(entries: DataFrame) -> DataFrame:
