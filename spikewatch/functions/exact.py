@@ -57,6 +57,14 @@ def amount_parts(amount: Column, weight: Column | None = None) -> dict[str, Colu
     return parts
 
 
+def beyond_decimals(amount: str) -> Column:
+    """True for a finite amount that ``AMOUNT_TYPE`` does not hold exactly."""
+    value = F.col(amount)
+    # Amounts of up to four decimals are told apart without a decimal conversion.
+    plain = (F.abs(value) < 1e11) & (F.rint(value * 10_000) / 10_000 == value)
+    return F.when(plain, F.lit(False)).otherwise(amount_parts(value)["xtra"] != 0)
+
+
 def zero_part(name: str) -> Column:
     """The neutral value of one part."""
     if name == "dec":

@@ -44,7 +44,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.exact import PARTS, TERM_TYPE, amount_parts, finish_mean, finish_sum, zero_part
+from spikewatch.functions.exact import (PARTS, TERM_TYPE, amount_parts, beyond_decimals, finish_mean, finish_sum,
+                                        zero_part)
 
 DEFAULT_BUCKET_MS = 60_000
 # Largest (client, bucket) partition that one task ranks and scans whole.
@@ -54,6 +55,8 @@ T = "event_time_ms"
 
 def _with_parts(df: DataFrame, weight: Column) -> DataFrame:
     parts = amount_parts(F.col("amount"), weight)
+    # Doubles cannot be subtracted exactly: windows count these amounts, and ``_sum_doubles`` adds them up.
+    parts["xtra"] = (parts["xtra"] != 0).cast("double")
     return df.select("*", *[parts[p].alias(f"_p_{p}") for p in PARTS])
 
 
@@ -183,8 +186,30 @@ def _event_order_parts(window_ms: int) -> dict[str, Column]:
     return total
 
 
-def _largest_group(df: DataFrame) -> int:
-    return (df.groupBy("client_id", "_b").count().agg(F.max("count").alias("m")).first()["m"]) or 0
+def _sum_doubles(df: DataFrame, bucketed: DataFrame, window_ms: int, order: str) -> DataFrame:
+    """Turn ``h_xtra`` from the number of such amounts in each history into their sum.
+
+    The amounts of a client and bucket that decimals cannot hold are joined as
+    one array in arrival order, so that every sum is taken directly.
+    """
+    held = (bucketed.where(F.col("_c") & (F.col("_p_xtra") > 0)).groupBy("client_id", "_b")
+            .agg(F.array_sort(F.collect_list(F.struct("seq", F.col(T).alias("t"), "amount"))).alias("_held")))
+
+    def before(x: Column) -> Column:
+        first = x["seq"] < F.col("seq")
+        return first if order == "arrival" else (x["t"] < F.col(T)) | first
+
+    inside = F.filter("_held", lambda x: x["t"].between(F.col(T) - window_ms, F.col(T)) & before(x))
+    total = F.aggregate(inside, F.lit(0.0), lambda acc, x: acc + x["amount"])
+    return (df.join(held, ["client_id", "_b"], "left")
+            .withColumn("h_xtra", F.when(F.col("h_xtra") > 0, total).otherwise(F.lit(0.0))).drop("_held"))
+
+
+def _measure(df: DataFrame) -> tuple[int, bool]:
+    """Rows of the largest (client, bucket), and whether any amount is beyond the decimal type."""
+    found = (df.groupBy("client_id", "_b").agg(F.count(F.lit(1)).alias("n"), F.max(beyond_decimals("amount")).alias("x"))
+             .agg(F.max("n").alias("n"), F.max("x").alias("x")).first())
+    return found["n"] or 0, bool(found["x"])
 
 
 def _levels_for(largest: int) -> int:
@@ -212,12 +237,20 @@ def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
         raise ValueError("order must be 'arrival' or 'event'")
     bucket = max(window_ms, int(bucket_ms or DEFAULT_BUCKET_MS), 1)
     out_cols = rows.columns
-    df = _bucketed(rows, window_ms, bucket, contributes)
+    df = bucketed = _bucketed(rows, window_ms, bucket, contributes)
+
+    def finished(df: DataFrame, doubles: bool) -> DataFrame:
+        df = df.select(*dict.fromkeys([*out_cols, "client_id", "_b", "_ctx"]), *[f"h_{p}" for p in PARTS])
+        df = df.filter(~F.col("_ctx"))
+        if doubles:
+            df = _sum_doubles(df, bucketed, window_ms, order)
+        return df.select(*out_cols, *[f"h_{p}" for p in PARTS])
+
     if order == "event":
         parts = _event_order_parts(window_ms)
-        df = df.select(*out_cols, "_ctx", *[parts[p].alias(f"h_{p}") for p in PARTS])
-        return df.filter(~F.col("_ctx")).drop("_ctx")
-    largest = _largest_group(df)
+        doubles = not rows.where(beyond_decimals("amount")).isEmpty()
+        return finished(df.select("*", *[parts[p].alias(f"h_{p}") for p in PARTS]), doubles)
+    largest, doubles = _measure(df)
     n_levels = _levels_for(largest) if levels is None else int(levels)
     if largest <= max_group_rows:
         rank = F.row_number().over(Window.partitionBy("client_id", "_b").orderBy("seq")) - 1
@@ -231,8 +264,7 @@ def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
         df = df.withColumn("_r", F.col("_r1") - 1).drop("_r1")
         df = df.repartition("client_id", "_b", F.shiftrightunsigned(F.col("_r"), split_from))
         df = _arrival_order(df, n_levels, window_ms, split_from=split_from)
-    df = df.select(*out_cols, "_ctx", *[F.col(f"_h_{p}").alias(f"h_{p}") for p in PARTS])
-    return df.filter(~F.col("_ctx")).drop("_ctx")
+    return finished(df.withColumnsRenamed({f"_h_{p}": f"h_{p}" for p in PARTS}), doubles)
 
 
 def trailing_average(rows: DataFrame, window_ms: int, *, order: str = "arrival",

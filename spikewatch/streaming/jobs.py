@@ -105,7 +105,7 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, checkpoint: str) ->
 
 def screen_transactions(stream: DataFrame, blocked: DataFrame | None, *, window_s: int = 5,
                         factor: float = 3.0, baseline: str | Callable = "mean", distinct: bool = False,
-                        retention_ms: int = scoring.DEFAULT_RETENTION_MS) -> DataFrame:
+                        retention_ms: int | None = None) -> DataFrame:
     """Screen a stream of typed transactions (arrival order ``seq``)."""
     rows = stream if blocked is None else drop_blocked(stream, blocked)
     return scoring.score(rows, window_s=window_s, factor=factor, order_cols=["seq"], baseline=baseline,
@@ -113,7 +113,7 @@ def screen_transactions(stream: DataFrame, blocked: DataFrame | None, *, window_
 
 
 def screen_records(records: DataFrame, blocked: DataFrame, *, topic: str | None = None, window_s: int = 5,
-                   factor: float = 3.0, retention_ms: int = scoring.DEFAULT_RETENTION_MS
+                   factor: float = 3.0, retention_ms: int | None = None
                    ) -> tuple[DataFrame, DataFrame]:
     """The whole job over topic records: (scored rows, quarantine).
 
@@ -182,7 +182,7 @@ def publish(scored: DataFrame, table: str, checkpoint: str, sink_topic: str, *,
 
 def screening_job(spark: SparkSession, records: DataFrame, entries: DataFrame, settings_lines: DataFrame,
                   work: str, *, kafka_servers: str | None = None,
-                  retention_ms: int = scoring.DEFAULT_RETENTION_MS) -> dict[str, str]:
+                  retention_ms: int | None = None) -> dict[str, str]:
     """The whole screening job, configured from its settings file.
 
     Settings are validated before any record is read (a missing or

@@ -30,3 +30,17 @@ def test_line_breaks_and_empty_first_fields(spark):
         lines.csv_fields(F.lit(",CL-1,true")).alias("fields")).first()
     assert row["id"] is None and row["id_cr"] is None and row["time"] is None
     assert row["fields"] == ["", "CL-1", "true"]
+
+
+@pytest.mark.parametrize("order", ["arrival", "event"])
+@pytest.mark.parametrize("max_group_rows", [1 << 22, 2])
+def test_huge_amounts_leave_later_histories_alone(spark, order, max_group_rows):
+    # Made-up amounts beyond the decimal type, followed by rows whose windows no longer hold them.
+    amounts = [(0, 1e308), (0, 1e308), (10, 1.5), (11, 2.5), (20, 1e30), (30, 0.12345678901234), (31, 7.0), (32, 1e30),
+               (33, 4.0)]
+    start = 1_746_403_200_000
+    df = spark.createDataFrame([(i, "c", start + 1000 * s, a) for i, (s, a) in enumerate(amounts)],
+                               "seq long, client_id string, event_time_ms long, amount double")
+    rows = history.trailing_average(df, 5000, order=order, max_group_rows=max_group_rows).orderBy("seq").collect()
+    assert [r["hist_sum"] for r in rows] == [0.0, 1e308, 0.0, 1.5, 0.0, 0.0, 0.12345678901234, 7.12345678901234, 1e30]
+    assert [r["client_avg"] for r in rows][:7] == [0.0, 1e308, 0.0, 1.5, 0.0, 0.0, 0.12345678901234]

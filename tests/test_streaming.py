@@ -119,3 +119,16 @@ def test_blacklist_stream_filter(spark):
     got = spark.read.parquet(f"{work}/out").toPandas()
     want = blacklist.drop_blocked(df, entries(spark)).toPandas()
     assert_same_rows(got, want, ["seq"], cols=["seq", "client_id", "amount"])
+
+
+def test_rows_that_come_a_month_late_see_their_whole_history(spark):
+    # Made-up rows; the last ones arrive 30 days behind the client's latest event time.
+    month = 30 * 86_400_000
+    rows = [(1, "A", 0, 10.0), (2, "A", 3000, 20.0), (3, "A", month, 1.0), (4, "A", month + 1000, 2.0),
+            (5, "A", 4000, 100.0), (6, "A", 4500, 1e30), (7, "A", 8000, 5.0)]
+    df = tx_frame(spark, rows)
+    path, work = feed(spark, df, 7)
+    jobs.run(jobs.screen_transactions(jobs.transaction_files_stream(spark, path), None), f"{work}/out", f"{work}/cp")
+    got = spark.read.parquet(f"{work}/out").toPandas()
+    assert got.set_index("seq")["client_avg"][5] == 15.0
+    assert_same_rows(got, screening.screen(df, None).toPandas(), ["seq"])
