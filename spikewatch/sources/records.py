@@ -30,17 +30,17 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 PARSED_COLUMNS = ["partition", "offset", "id", "client_id", "mcc", "event_time_ms", "amount"]
 
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """Live source: one topic from the earliest offset (Spark's default is the latest).
+def kafka_options(bootstrap_servers: str, topic: str, max_offsets_per_trigger: int) -> dict[str, str]:
+    """Options of the live source: one topic from its earliest offset, in micro-batches of bounded size."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest",
+            "failOnDataLoss": "true", "maxOffsetsPerTrigger": str(max_offsets_per_trigger)}
 
-    Needs the Spark Kafka connector on the classpath.
-    """
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                 max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
+    """The topic as a stream. Needs the Spark Kafka connector on the classpath."""
     return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "true")
-            .load())
+            .options(**kafka_options(bootstrap_servers, topic, max_offsets_per_trigger)).load())
 
 
 def files_stream(spark: SparkSession, path: str, schema: StructType | str,

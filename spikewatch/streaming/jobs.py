@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spikewatch.functions import render
 from spikewatch.operators import blacklist
@@ -77,6 +78,11 @@ def sink_records(scored: DataFrame, topic: str) -> DataFrame:
                       F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), "value")
 
 
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def run(df: DataFrame, out_path: str, checkpoint: str, *, available_now: bool = True,
         fmt: str = "parquet", options: dict | None = None) -> None:
     """Write a streaming DataFrame with a checkpoint and wait until the available input is done."""
@@ -151,14 +157,17 @@ def land_records(records: DataFrame, table: str, quarantine: str, checkpoint: st
 
 def publish(scored: DataFrame, table: str, checkpoint: str, sink_topic: str, *, sink_dir: str | None = None,
             kafka_servers: str | None = None, quarantine: DataFrame | None = None,
-            quarantine_dir: str | None = None) -> None:
+            quarantine_dir: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
     """Run the scoring query: land scored rows and publish their text records.
 
     Per micro-batch, the scored rows go to ``table/batch=<id>`` (overwritten on
     replay, so the table holds each record once) and the text records go to
     the output topic: to Kafka when ``kafka_servers`` is given (at least once),
     otherwise to ``sink_dir/batch=<id>`` with Kafka's record columns. The
-    quarantine, when given, is a second query on the same source.
+    quarantine, when given, is a second query on the same source, started alongside.
+
+    With ``available_now`` both end once the present input is done; without it
+    they run on, and the started queries are returned for the caller to watch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -171,32 +180,46 @@ def publish(scored: DataFrame, table: str, checkpoint: str, sink_topic: str, *,
             out.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
         batch.unpersist()
 
-    query = (scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    queries = [_start(scored.writeStream.foreachBatch(write), checkpoint, available_now)]
     if quarantine is not None and quarantine_dir is not None:
-        run(quarantine, quarantine_dir, checkpoint + "-quarantine")
-
-
-def screening_job(spark: SparkSession, records: DataFrame, entries: DataFrame, settings_lines: DataFrame,
-                  work: str, *, kafka_servers: str | None = None,
-                  retention_ms: int | None = None) -> dict[str, str]:
+        queries.append(_start(quarantine.writeStream.format("parquet").option("path", quarantine_dir),
+                              checkpoint + "-quarantine", available_now))
+    if available_now:
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+    return queries
+
+
+def screening_job(spark: SparkSession, records: DataFrame | None, entries: DataFrame, settings_lines: DataFrame,
+                  work: str, *, kafka_servers: str | None = None, retention_ms: int | None = None,
+                  available_now: bool = True) -> dict[str, str]:
     """The whole screening job, configured from its settings file.
 
     Settings are validated before any record is read (a missing or
-    non-numeric window stops the job). Returns the folders it wrote:
-    ``scored``, ``sink``, ``quarantine`` and ``checkpoint`` below ``work``.
+    non-numeric window stops the job). Without ``records`` the job reads and
+    writes the Kafka topics on the servers that the settings name. Returns the
+    folders it writes: ``scored``, ``sink``, ``quarantine`` and ``checkpoint``
+    below ``work``. Without ``available_now`` it returns while its queries run
+    on; wait for them with ``spark.streams.awaitAnyTermination()``.
     """
     from spikewatch.sources.settings import job_settings
 
     cfg = job_settings(settings_lines)
+    if records is None:
+        if not (cfg.source_servers and cfg.sink_servers):
+            raise ValueError("settings file lacks source.bootstrap-server or sink.bootstrap-server")
+        records = rec.kafka_stream(spark, cfg.source_servers, cfg.source_topic)
+        kafka_servers = kafka_servers or cfg.sink_servers
     blocked = load_blocked(entries)
     scored, quarantine = screen_records(records, blocked, topic=cfg.source_topic, window_s=cfg.window_s,
                                         factor=cfg.factor, retention_ms=retention_ms)
     paths = {"scored": f"{work}/scored", "sink": f"{work}/sink", "quarantine": f"{work}/quarantine",
              "checkpoint": f"{work}/checkpoint"}
     publish(scored, paths["scored"], paths["checkpoint"], cfg.sink_topic, sink_dir=paths["sink"],
-            kafka_servers=kafka_servers, quarantine=quarantine, quarantine_dir=paths["quarantine"])
+            kafka_servers=kafka_servers, quarantine=quarantine, quarantine_dir=paths["quarantine"],
+            available_now=available_now)
     return paths

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spikewatch.operators import blacklist
 from spikewatch.plans import reports, screening
 from spikewatch.session import shared_dir
+from spikewatch.sources import records
 from spikewatch.streaming import jobs
 from tests.compare import assert_same_rows
 from tests.test_history_properties import make_rows
@@ -132,3 +133,42 @@ def test_rows_that_come_a_month_late_see_their_whole_history(spark):
     got = spark.read.parquet(f"{work}/out").toPandas()
     assert got.set_index("seq")["client_avg"][5] == 15.0
     assert_same_rows(got, screening.screen(df, None).toPandas(), ["seq"])
+
+
+def test_job_picks_up_new_records_while_it_runs(spark):
+    # Made-up records and settings; the second file arrives after the first has been scored.
+    work = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
+    lines = ["1,A,5411,05/05/2025 00:00:00,10.0", "broken", "2,A,5411,05/05/2025 00:00:02,50.0"]
+
+    def deliver(offset):
+        (spark.createDataFrame([(lines[offset], offset)], "line string, offset long")
+         .selectExpr("cast(null as binary) key", "encode(line, 'UTF-8') value", "'in' topic", "0 partition", "offset",
+                     "timestamp_seconds(1746403200 + offset) timestamp", "0 timestampType")
+         .coalesce(1).write.parquet(f"{work}/feed/f{offset}"))
+
+    settings = spark.createDataFrame(
+        list(enumerate(["source.topic=in", "sink.topic=out", "window-duration=5"], 1)), "line_no long, line string")
+    deliver(0)
+    paths = jobs.screening_job(spark, records.record_files_stream(spark, f"{work}/feed/f*/*.parquet"),
+                               entries(spark), settings, work, available_now=False)
+    running = spark.streams.active
+    try:
+        for offset in (1, 2):
+            for query in running:
+                query.processAllAvailable()
+            deliver(offset)
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert len(running) == 2
+    scored = spark.read.parquet(paths["scored"]).orderBy("offset").collect()
+    assert [(r["id"], r["client_avg"], r["rule"]) for r in scored] == [(1, 0.0, True), (2, 10.0, True)]
+    assert [r["line"] for r in spark.read.parquet(paths["quarantine"]).collect()] == ["broken"]
+
+
+def test_live_source_is_read_in_bounded_batches():
+    options = records.kafka_options("broker:9092", "in", 1000)
+    assert options["subscribe"] == "in" and options["startingOffsets"] == "earliest"
+    assert options["maxOffsetsPerTrigger"] == "1000"
