@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikewatch.llm.components import stored
 from spikewatch.llm.wordhash import Words, window_hashes, word_slices
 
 BYTES_PER_PART = 16 << 20
@@ -25,14 +26,35 @@ def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(hashes[whole], np.uint64(1)), owner[:len(hashes)][whole]
 
 
+def ranks(ids: np.ndarray) -> np.ndarray:
+    """The place of each (id, copy) among all of them in order."""
+    out = np.empty(len(ids), dtype=np.int32)
+    out[np.lexsort([ids[:, 1], ids[:, 0]])] = np.arange(len(ids), dtype=np.int32)
+    return out
+
+
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """Add ``copy`` to (id, text): 0 where one row has the id, otherwise a number that no other row has.
+
+    Only rows that share an id are stored for that, as their numbers must be the same whenever they are read.
+    """
+    shared = docs.groupBy("id").count().where("count > 1").select("id")
+    if shared.isEmpty():
+        return docs.withColumn("copy", F.lit(0).cast("long"))
+    shared = stored(shared, "passages-shared-ids")
+    numbered = stored(docs.join(shared, "id", "left_semi").withColumn("copy", F.monotonically_increasing_id()),
+                      "passages-numbered")
+    return docs.join(shared, "id", "left_anti").withColumn("copy", F.lit(0).cast("long")).unionByName(numbered)
+
+
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """(id, part, places): the windows of each document (id, text) that also start earlier.
+    """(id, copy, repeats, parts): the windows of each document (id, copy, text) that also start earlier.
 
-    Earlier is in a document with a smaller id, or before in the same one. Windows
+    Earlier is in a document with a smaller id, or the same id and a smaller copy, or before in the same one. Windows
     are dealt into parts by their hash; ``places`` counts a document's windows in that part. What a run of
     documents holds several times is sent once, so a passage that very many
     documents share reaches its part as one window for each run of documents.
@@ -42,11 +64,11 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for words in word_slices(batch.column(1)):
+            ids = np.stack([batch.column(k).to_numpy() for k in range(2)], axis=1)
+            for words in word_slices(batch.column(2)):
                 hashes, row = windows(words, width)
                 own = ids[words.row:words.row + len(words.first) - 1]
-                order = np.lexsort([own[row], hashes])  # stable: windows of one document stay in order
+                order = np.lexsort([ranks(own)[row], hashes])  # stable: windows of one document stay in order
                 ranked = hashes[order]
                 again = np.zeros(len(hashes), dtype=bool)
                 again[order[1:]] = ranked[1:] == ranked[:-1]
@@ -65,49 +87,57 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                     names=["part", "ids", "starts", "hashes"])
 
     def judge(group: pa.Table) -> pa.Table:
-        held = []
+        held, owners, before = [], [], 0
         for ids, starts, raw in zip(*[group.column(c).to_pylist() for c in ("ids", "starts", "hashes")]):
             n = len(raw) // SENT_BYTES
             hashes = np.zeros((n, 8), dtype=np.uint8)
             hashes[:, :SENT_BYTES] = np.frombuffer(raw, dtype=np.uint8).reshape(n, SENT_BYTES)
             starts = np.frombuffer(starts, dtype=np.int32)
             counts = np.diff(np.append(starts, n))
-            held.append((hashes.view("<u8").ravel(), np.repeat(np.frombuffer(ids, dtype=np.int64), counts),
+            owners.append(np.frombuffer(ids, dtype=np.int64).reshape(-1, 2))
+            held.append((hashes.view("<u8").ravel(), np.repeat(np.arange(before, before + len(starts), dtype=np.int32), counts),
                          np.arange(n, dtype=np.int32) - np.repeat(starts, counts)))
-        hashes, ids, place = (np.concatenate([h[k] for h in held]) for k in range(3))
+            before += len(starts)
+        hashes, rank, place = (np.concatenate([h[k] for h in held]) for k in range(3))
+        owner = np.concatenate(owners)
+        place_of = ranks(owner)
+        rank, owner = place_of[rank], owner[np.argsort(place_of)]
         again = hashes == 0
         sent = np.flatnonzero(~again)
-        order = sent[np.lexsort([place[sent], ids[sent], hashes[sent]])]
+        order = sent[np.lexsort([place[sent], rank[sent], hashes[sent]])]
         ranked = hashes[order]
         again[order[1:]] = ranked[1:] == ranked[:-1]
         found = np.flatnonzero(again)
-        found = found[np.lexsort([place[found], ids[found]])]
-        bounds = np.flatnonzero(np.diff(ids[found], prepend=ids[found][0] - 1)) if len(found) else np.zeros(0, int)
+        found = found[np.lexsort([place[found], rank[found]])]
+        bounds = np.flatnonzero(np.diff(rank[found], prepend=-1))
         ends = np.append(bounds[1:], len(found))
         places = [place[found[a:b]].tobytes() for a, b in zip(bounds.tolist(), ends.tolist())]
-        return pa.table([pa.array(ids[found][bounds], pa.int64()),
+        cut = owner[rank[found][bounds]]
+        return pa.table([pa.array(cut[:, 0].copy(), pa.int64()), pa.array(cut[:, 1].copy(), pa.int64()),
                          pa.array(np.full(len(places), group.column("part")[0].as_py()), pa.int32()),
-                         pa.array(places, pa.binary())], names=["id", "part", "places"])
+                         pa.array(places, pa.binary())], names=["id", "copy", "part", "places"])
 
-    sent = docs.mapInArrow(send, "part int, ids binary, starts binary, hashes binary")
-    found = sent.where(F.length("hashes") > 0).groupBy("part").applyInArrow(judge, "id long, part int, places binary")
-    return found.groupBy("id").agg(F.collect_list(F.struct("part", "places")).alias("repeats")).withColumn(
+    sent = docs.select("id", "copy", "text").mapInArrow(send, "part int, ids binary, starts binary, hashes binary")
+    found = sent.where(F.length("hashes") > 0).groupBy("part").applyInArrow(
+        judge, "id long, copy long, part int, places binary")
+    return found.groupBy("id", "copy").agg(F.collect_list(F.struct("part", "places")).alias("repeats")).withColumn(
         "parts", F.lit(parts))
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 20) -> DataFrame:
     """Remove every word of a passage of ``width`` or more words that also starts earlier.
 
-    Earlier is in a document with a smaller key, or before in the same one.
+    Earlier is in a document with a smaller key, or before in the same one. Rows that share a key are
+    documents of their own, one of which comes first.
     Returns ``key``, ``text`` (the kept words, joined by one space), ``n_words``
     and ``n_removed`` for every document. Passages are judged on the texts as
     given, not on what is left of them, and compared by hashes of over 60 bits.
 
-    Null and empty texts have no words. Keys must be whole numbers that aren't null; rows that share a key
-    count as one document. An empty table gives an empty table. Other columns are not used.
+    Null and empty texts have no words. Keys must be whole numbers that aren't null. An empty table gives an empty table. Other columns are not used.
     """
     own = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    joined = own.join(repeated_windows(own, width), "id", "left").select("id", "text", "repeats", "parts")
+    own = told_apart(own)
+    joined = own.join(repeated_windows(own, width), ["id", "copy"], "left").select("id", "text", "repeats", "parts")
     schema = T.StructType([T.StructField(key, T.LongType()), T.StructField(text, T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
