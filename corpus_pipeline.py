@@ -30,8 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    kept = near_duplicates.near_duplicates(docs, width=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return near_duplicates.drop_near_duplicates(docs, width=5, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

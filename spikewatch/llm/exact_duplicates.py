@@ -45,5 +45,12 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", salts:
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = SALTS) -> DataFrame:
-    """The documents that :func:`mark_copies` keeps, with their columns unchanged."""
-    return mark_copies(docs, key, text, salts).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Exactly one document of each text, with its columns unchanged: the one that has the smallest key.
+
+    Null keys come last. Of rows that share their key and text, any one stands for all.
+    """
+    columns = docs.columns
+    if not docs.groupBy(F.col(f"`{key}`")).count().where("count > 1").isEmpty():
+        digest = F.sha2(normalised(F.col(f"`{text}`")), 256)
+        docs = docs.withColumn("copy_digest", digest).dropDuplicates([key, "copy_digest"]).drop("copy_digest")
+    return mark_copies(docs, key, text, salts).where("kept").select(*[F.col(f"`{c}`") for c in columns])

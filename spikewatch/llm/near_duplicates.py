@@ -299,3 +299,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     return (placed.join(components(links).withColumnRenamed("id", "class"), "class", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     (F.col("id") == component).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """One document of each component of :func:`near_duplicates`, with its columns unchanged.
+
+    It is the one that has the smallest key; null keys come last. Where keys are null or shared, the rows are
+    numbered in that order and stored, so that each is a document of its own.
+    """
+    columns, row, own = [F.col(f"`{c}`") for c in docs.columns], key, F.col(f"`{key}`")
+    if not docs.groupBy(own.alias("key")).count().where("count > 1 or key is null").isEmpty():
+        row = "near_row"
+        ordered = docs.orderBy(own.asc_nulls_last(), F.xxhash64(F.col(f"`{text}`")))
+        docs = stored(ordered.withColumn(row, F.monotonically_increasing_id()), "near-numbered")
+    kept = near_duplicates(docs, row, text, width, percent).where("kept").select(row)
+    return docs.join(kept, row, "left_semi").select(columns)
