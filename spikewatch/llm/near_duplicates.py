@@ -14,7 +14,8 @@ from spikewatch.llm.components import components, stored
 from spikewatch.llm.wordhash import Words, mix, window_hashes, word_slices
 
 BANDS = 32
-BAND_ROWS = 8
+BAND_ROWS = 8              # at most; see band_rows
+MISSED = 1e-4
 HASHES = BANDS * BAND_ROWS
 BUCKET_ROWS = 4096         # larger buckets are tied together without comparing signatures
 BLOCK_ROWS = 256           # documents, and shingles, of a family that are compared at once
@@ -27,6 +28,13 @@ _TERMS = _draws.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
 _ODD_BITS = np.uint64(0x5555555555555555)
 
 
+def band_rows(percent: int) -> int:
+    """The most rows of a band with which at most ``MISSED`` of the pairs at ``percent`` share no band."""
+    shared = 1 - MISSED ** (1 / BANDS)  # how likely a pair must share each band
+    rows = int(math.log(shared) / math.log(percent / 100)) if percent < 100 else BAND_ROWS
+    return min(max(rows, 1), BAND_ROWS)
+
+
 def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
     """Each row's distinct ``width``-word shingles as sorted hashes, A-Z taken as a-z.
 
@@ -69,8 +77,11 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (agree - 0.25) / 0.75
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """(id, n, set_a, set_b, bits, bands) for (id, text): the set's size and digest, its signature and band keys."""
+def sketches(docs: DataFrame, width: int, rows: int) -> DataFrame:
+    """(id, n, set_a, set_b, bits, bands) for (id, text): the set's size and digest, its signature and band keys.
+
+    A band's key is made of ``rows`` minima.
+    """
     schema = "id long, n long, set_a long, set_b long, bits binary, bands array<long>"
     band_numbers = np.arange(BANDS, dtype=np.uint64)
 
@@ -84,7 +95,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                     low = minima(found)
                     bits.append(packed_bits(low).tobytes())
                     keys = band_numbers
-                    for part in low.reshape(BANDS, BAND_ROWS).T.astype(np.uint64):
+                    for part in low.reshape(BANDS, BAND_ROWS)[:, :rows].T.astype(np.uint64):
                         keys = mix(keys * np.uint64(31) + part)
                     bands.append(keys.astype(np.int64) if len(found) else keys[:0].astype(np.int64))
                 digests = np.array(digests, dtype=np.uint64).reshape(-1, 2).astype(np.int64)
@@ -273,8 +284,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     reach; it is named by its smallest key, whose document is kept.
 
     Documents with equal sets stand for one. The others meet in the buckets of
-    their signature bands; of the pairs at the limit, all but a few in 100,000
-    share one. Members that look alike by their packed bits form families, and
+    their signature bands; of the pairs at the limit, all but ten in 100,000 at most
+    share one, for limits from 25 percent up. Members that look alike by their packed bits form families, and
     the members of a family are compared by their whole sets. Both steps give
     as many links as join a group, not all of its pairs, and large families
     are compared in blocks.
@@ -285,7 +296,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     not used.
     """
     own = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    known = stored(sketches(own, width), "near-sketches")
+    known = stored(sketches(own, width, band_rows(percent)), "near-sketches")
     sets = ["n", "set_a", "set_b"]
     classes = stored(known.where("n > 0").groupBy(*sets).agg(F.min("id").alias("class")), "near-classes")
     ones = known.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
