@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -19,14 +20,24 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9+/_=-]+")
-POSSIBLE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{10,}")
-REACH = 3
-CONTEXT_CHARS = 80
-FEATURES = 1 << 12
+TOKEN = re.compile(r"\s*(?:\w+|[^\w\s])")
+STRIKING = re.compile(r"\S*[0-9:=@]\S*")
+SHIFTS = (0, 1, 2, 3, 4, -1, -2)  # a token is judged by itself, four tokens before it and two after it
+CHAIN = 32
+BLOCK = 256
+FEATURES = 1 << 13
 BEGIN, INSIDE, OUTSIDE = range(3)
 SAMPLE_ROWS = 8000
-SAMPLE_WINDOWS = 20_000
+SAMPLE_CHAINS = 6000
+KNOWN_TOKENS = 400_000
+TOKENS_AT_ONCE = 500_000
+
+NAMES = ("password", "passwd", "pwd", "pass", "passphrase", "secret", "client_secret", "token", "auth_token", "api_key",
+         "apikey", "access_key", "private_key", "credentials", "Password", "PWD", "DB_PASS", "SECRET_KEY")
+FORMS = ("{name}: {value}", "{name}={value}", "{name} = {value}", '{name} = "{value}"', "{name}: '{value}'",
+         '"{name}": "{value}"', "--{name} {value}", "https://admin:{value}@host", "Authorization: Bearer {value}")
+STARTS = ("ghp_", "sk_live_", "xoxb-", "AIza", "glpat-", "eyJ")
+LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -36,48 +47,64 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX_RUN.finditer(text)]
 
 
-def token_features(token: str, before: str, after: str, file: tuple[str, ...]) -> list[int]:
-    """Numbers of what holds for a token: its shape, its neighbours, and the file it is in."""
-    kinds = "".join(k for k, found in (("9", any(c.isdigit() for c in token)), ("a", any(c.islower() for c in token)),
-                                       ("A", any(c.isupper() for c in token)), ("-", not token.isalnum())) if found)
-    runs = len(re.findall(r"[0-9]+|[A-Za-z]+", token))
-    hexadecimal = not token.lower().strip("0123456789abcdef")
-    said = (f"kinds {kinds}", f"length {min(len(token), 40) // 4}", f"runs {min(runs, 8)} {len(token) > 9}",
-            f"hex {hexadecimal} {len(token) > 9}", f"start {token[:4]}", f"before {before.lower()[:12]}",
-            f"after {after.lower()[:12]}", *file)
-    return [zlib.crc32(s.encode()) % FEATURES for s in said]
+def token_features(token: str) -> list[int]:
+    """Numbers of what holds for a token: its word, its shape, and whether space is before it."""
+    word, apart = token.lstrip(), token[:1].isspace()
+    kinds = "".join(k for k, found in (("9", any(c.isdigit() for c in word)), ("a", word != word.upper()),
+                                       ("A", word != word.lower()), ("-", not word.isalnum())) if found)
+    turns = len(re.findall(r"[0-9]+|[^\W\d_]+", word)) if "9" in kinds else 0
+    low, size = word.lower(), min(len(word), 40) // 4
+    said = ("any", f"word {low[:16]}", f"end {low[-4:]}", f"start {word[:4]}", f"kinds {kinds} {size}",
+            f"turns {min(turns, 8)} {size}", f"apart {apart} {kinds}", f"capital {word[1:] != low[1:]} {size}")
+    return [zlib.crc32(s.encode("utf-8", "replace")) % FEATURES for s in said]
 
 
-def windows(text: str) -> Iterator[tuple[list[list[int]], list[tuple[int, int]]]]:
-    """(features, spans) of the tokens around each token that could be a secret.
+class Vocabulary(dict):
+    """Numbers for tokens as they come, with their features; 0 is the end of a text."""
 
-    Only a token of ten or more characters with a digit can begin one, so the
-    tags of all other tokens don't depend on what is decoded here.
-    """
-    file = None
-    for match in POSSIBLE.finditer(text):
-        if file is None:
-            symbols = sum(text.count(c) for c in "={};")
-            file = (f"symbols {min(9, int(200 * symbols / len(text)))}", f"size {int(math.log2(len(text)))}")
-        low = max(0, match.start() - CONTEXT_CHARS)
-        before = [(low + m.start(), low + m.end()) for m in TOKEN.finditer(text[low:match.start()])][-REACH:]
-        after = [(match.end() + m.start(), match.end() + m.end())
-                 for m in TOKEN.finditer(text[match.end():match.end() + CONTEXT_CHARS])][:REACH]
-        spans = [(0, 0)] * (REACH - len(before)) + before + [match.span()] + after
-        spans += [(0, 0)] * (2 * REACH + 1 - len(spans))
-        tokens = ["", *[text[a:b] for a, b in spans], ""]
-        yield [token_features(t, tokens[i], tokens[i + 2], file) for i, t in enumerate(tokens[1:-1])], spans
+    def __init__(self) -> None:
+        super().__init__()
+        self.features: list[list[int]] = []
+        self[""]
+
+    def __missing__(self, token: str) -> int:
+        self.features.append(token_features(token))
+        self[token] = len(self)
+        return self[token]
+
+
+def file_kind(text: str) -> str:
+    """What kind of file a text is in, by its size and its share of symbols."""
+    symbols = sum(text.count(c) for c in "={};")
+    return f"file{min(9, int(200 * symbols / max(1, len(text))))}x{int(math.log2(len(text) + 1))}"
+
+
+def made_secret(draw: random.Random, words: list[str]) -> tuple[str, str]:
+    """(text, value): an invented secret in one of many forms, such as ``pwd: word-word-word``."""
+    def letters(low: int, high: int, of: str = LETTERS) -> str:
+        return "".join(draw.choices(of, k=draw.randint(low, high)))
+
+    form = draw.randrange(8)
+    if form not in range(1, 6):
+        value = draw.choice(STARTS) + letters(16, 40)
+        return draw.choice([value, value, draw.choice(FORMS).format(name=draw.choice(NAMES), value=value)]), value
+    value = (letters(8, 32), draw.choice("-_.").join(draw.choices(words, k=draw.randint(2, 5))),
+             draw.choice(words) + draw.choice(["", "!", "#", "$"]) + letters(1, 4, "0123456789") + draw.choice(["", "!", "?"]),
+             letters(10, 40, LETTERS + "+/") + "=" * draw.randrange(3), draw.choice(words))[form - 1]
+    return draw.choice(FORMS).format(name=draw.choice(NAMES), value=value), value
 
 
 class Tagger:
     """A conditional random field over begin, inside and outside, for many token chains at once."""
 
     def __init__(self) -> None:
-        self.weights = np.zeros((FEATURES, 3))
+        self.weights = np.zeros((len(SHIFTS) + 1, FEATURES, 3))
         self.moves = np.zeros((3, 3))
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        return self.weights[features].sum(axis=2)
+    def scores(self, codes: list[np.ndarray], table: np.ndarray) -> np.ndarray:
+        """Scores of the tags of each token; ``table`` has those that each token of the vocabulary gives in each place."""
+        table[:, 0] = 0  # beyond the ends of a text nothing speaks for any tag
+        return sum(own[at] for own, at in zip(table, codes))
 
     def allowed(self) -> np.ndarray:
         """Move scores; outside is never followed by inside."""
@@ -85,12 +112,13 @@ class Tagger:
         moves[OUTSIDE, INSIDE] = -1e9
         return moves
 
-    def fit(self, features: np.ndarray, tags: np.ndarray, steps: int = 80, rate: float = 0.3) -> None:
+    def fit(self, codes: list[np.ndarray], features: np.ndarray, tags: np.ndarray, steps: int = 60,
+            rate: float = 0.3) -> None:
         """Raise the likelihood of ``tags`` (chains x tokens) by gradient steps of adapted size."""
         n, length = tags.shape
         past = [np.zeros_like(self.weights), np.zeros_like(self.moves)]
         for _ in range(steps):
-            score, moves = self.scores(features), self.allowed()
+            score, moves = self.scores(codes, self.weights[:, features].sum(axis=2)), self.allowed()
             ahead, back = [score[:, 0]], [np.zeros((n, 3))]
             for t in range(1, length):
                 ahead.append(np.logaddexp.reduce(ahead[-1][:, :, None] + moves, axis=1) + score[:, t])
@@ -103,48 +131,135 @@ class Tagger:
                 both = ahead[t - 1][:, :, None] + moves + (score[:, t] + back[t])[:, None, :] - total[:, None, None]
                 turn -= np.exp(both).sum(axis=0)
                 np.add.at(turn, (tags[:, t - 1], tags[:, t]), 1)
-            grown = np.stack([np.bincount(features.ravel(), np.repeat(slope[:, :, s].ravel(), features.shape[2]),
-                                          minlength=FEATURES) for s in range(3)], axis=1)
+            grown = np.zeros_like(self.weights)
+            for place, at in enumerate(codes):
+                for tag in range(3):
+                    by_token = np.bincount(at.ravel(), slope[:, :, tag].ravel(), minlength=len(features))
+                    by_token[0] = 0
+                    grown[place, :, tag] = np.bincount(features.ravel(), np.repeat(by_token, features.shape[1]),
+                                                       minlength=FEATURES)
             for own, gradient, seen in ((self.weights, grown - 0.1 * self.weights, past[0]), (self.moves, turn, past[1])):
                 seen += gradient**2
                 own += rate * gradient / np.sqrt(seen + 1e-8)
 
-    def decode(self, features: np.ndarray) -> np.ndarray:
-        """The likeliest tags of each chain, by Viterbi's algorithm."""
-        score, moves = self.scores(features), self.allowed()
-        best, came = score[:, 0], []
-        for t in range(1, score.shape[1]):
-            routes = best[:, :, None] + moves
-            came.append(routes.argmax(axis=1))
-            best = routes.max(axis=1) + score[:, t]
-        tags = [best.argmax(axis=1)]
-        for step in reversed(came):
-            tags.insert(0, step[np.arange(len(score)), tags[0]])
-        return np.stack(tags, axis=1)
+    def decode(self, score: np.ndarray) -> np.ndarray:
+        """The likeliest tags of one long chain, by Viterbi's algorithm on all its blocks at once.
+
+        Each block is solved for every tag that may come before it; then the blocks are put together.
+        """
+        n, moves = len(score), self.allowed()
+        blocks = -(-n // BLOCK)
+        score = np.concatenate([score, np.tile([-1e9, -1e9, 0.0], (blocks * BLOCK - n, 1))]).reshape(blocks, BLOCK, 3)
+        best = np.tile(np.where(np.eye(3, dtype=bool), 0.0, -1e12), (blocks, 1, 1))
+        came = np.empty((BLOCK, blocks, 3, 3), dtype=np.int8)
+        for t in range(BLOCK):
+            routes = [best[:, :, k, None] + moves[k] for k in range(3)]
+            first = np.maximum(routes[0], routes[1])
+            came[t] = np.where(routes[2] >= first, 2, routes[1] > routes[0])
+            best = np.maximum(first, routes[2]) + score[:, t, None, :]
+        total, origins = np.array([-1e12, -1e12, 0.0]), []
+        for block in best:
+            routes = total[:, None] + block
+            origins.append(routes.argmax(axis=0))
+            total = routes.max(axis=0)
+        now = np.empty(blocks + 1, dtype=np.int64)
+        now[blocks] = total.argmax()
+        for k in range(blocks - 1, -1, -1):
+            now[k] = origins[k][now[k + 1]]
+        before, tag, rows = now[:-1], now[1:], np.arange(blocks)
+        tags = np.empty((blocks, BLOCK), dtype=np.int8)
+        for t in range(BLOCK - 1, -1, -1):
+            tags[:, t] = tag
+            tag = came[t][rows, before, tag]
+        return tags.ravel()[:n]
+
+    def spans(self, texts: list[str]) -> Iterator[list[tuple[int, int]]]:
+        """(start, end) of the secrets that the tagger finds in each text."""
+        known, held, size = Vocabulary(), [], 0
+        table = np.zeros((len(self.weights), 0, 3))
+        for i, text in enumerate(texts):
+            tokens = TOKEN.findall(text)
+            held.append((tokens, [known[t] for t in tokens], known[file_kind(text)]))
+            size += len(tokens)
+            if size < TOKENS_AT_ONCE and i + 1 < len(texts):
+                continue
+            new = np.array(known.features[table.shape[1]:], dtype=np.int64).reshape(-1, len(known.features[0]))
+            table = np.concatenate([table, sum(self.weights[:, f] for f in new.T)], axis=1)
+            gap = [0] * max(SHIFTS)
+            line = np.array([c for _, codes, _ in held for c in (*codes, *gap)], dtype=np.int64)
+            files = np.repeat([f for _, _, f in held], [len(codes) + len(gap) for _, codes, _ in held])
+            score = self.scores([*shifted(line[None]), files[None]], table)[0]
+            score[line == 0] = [-1e9, -1e9, 0.0]
+            tags, at = self.decode(score), 0
+            for tokens, _, _ in held:
+                own, found = tags[at:at + len(tokens)], []
+                at += len(tokens) + len(gap)
+                begins = np.flatnonzero(own == BEGIN).tolist()
+                ends = np.cumsum([len(t) for t in tokens]).tolist() if begins else []
+                for first in begins:
+                    last = first
+                    while last + 1 < len(tokens) and own[last + 1] == INSIDE:
+                        last += 1
+                    found.append((ends[first] - len(tokens[first].lstrip()), ends[last]))
+                yield found
+            held, size = [], 0
+            if len(known) > KNOWN_TOKENS:
+                known, table = Vocabulary(), table[:, :0]
+
+
+def shifted(codes: np.ndarray) -> list[np.ndarray]:
+    """For each of ``SHIFTS``, the codes of the tokens that far before (chains x tokens), 0 beyond the ends."""
+    out = []
+    for by in SHIFTS:
+        moved = np.zeros_like(codes)
+        moved[:, max(by, 0):codes.shape[1] + min(by, 0)] = codes[:, max(-by, 0):codes.shape[1] - max(by, 0)]
+        out.append(moved)
+    return out
 
 
 def taught(texts: list[str]) -> Tagger:
-    """A tagger that learns from where the fixed patterns match: their values are secrets, other tokens aren't."""
-    chains, tags = [], []
-    for text in texts:
-        known = None
-        for features, spans in windows(text):
-            known = pattern_spans(text) if known is None else known
-            inside = [any(a < end and start < b for start, _, end in known) and b - a >= 10 for a, b in spans]
-            chains.append(features)
-            tags.append([OUTSIDE if not now else BEGIN for now in inside])
+    """A tagger that learns from invented secrets of many forms, set into pieces of ``texts``.
+
+    The values that the fixed patterns find in the pieces are secrets too; all other tokens count as none.
+    """
+    draw, known = random.Random(7), Vocabulary()
+    texts = [t for t in texts if t.strip()] or ["no text"]
+    words = [w for t in texts[:500] for w in re.findall(r"[^\W\d_]{3,12}", t[:400])] or ["word"]
+    chains, tags, files = [], [], []
+    for k in range(SAMPLE_CHAINS):
+        text = texts[draw.randrange(len(texts))]
+        at = draw.randrange(len(text))
+        if k % 4 == 1 and (striking := STRIKING.search(text, at)):
+            at = striking.start()
+        piece, values = text[max(0, at - 60):at + 100], []
+        if k % 2 == 0:
+            made, value = made_secret(draw, words)
+            cut = piece.rfind(" ", 0, draw.randint(1, 70)) + 1
+            values = [(cut + made.rindex(value), cut + made.rindex(value) + len(value))]
+            piece = piece[:cut] + made + draw.choice([" ", "\n"]) + piece[cut:cut + draw.randrange(100)]
+        values += [(m.start(2), m.end(2)) for m in ASSIGNED.finditer(piece) if len(m[2]) >= 12]
+        values += [m.span() for pattern in (ACCESS_KEY, HEX_RUN) for m in pattern.finditer(piece)]
+        own, end, inside = [], 0, False
+        tokens = TOKEN.findall(piece)[:CHAIN]
+        for token in tokens:
+            end += len(token)
+            start = end - len(token.lstrip())
+            now = any(start < b and a < end for a, b in values)
+            own.append((INSIDE if inside else BEGIN) if now else OUTSIDE)
+            inside = now
+        rest = CHAIN - len(tokens)
+        chains.append([known[t] for t in tokens] + [0] * rest)
+        tags.append(own + [OUTSIDE] * rest)
+        files.append([known[file_kind(draw.choice([text, piece]))]] * CHAIN)
     tagger = Tagger()
-    if any(BEGIN in t for t in tags):
-        tagger.fit(np.array(chains[:SAMPLE_WINDOWS]), np.array(tags[:SAMPLE_WINDOWS]))
-    else:
-        tagger.weights[:, OUTSIDE] = 1.0
+    tagger.fit([*shifted(np.array(chains)), np.array(files)], np.array(known.features), np.array(tags))
     return tagger
 
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> Tagger:
     """Teach a tagger on at most ``sample_rows`` documents, drawn by a hash of their key, in one task."""
     sample = (docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
-              .where(F.col("text").rlike("[0-9]")))
+              .where(F.length("text") > 0))
     chosen = sample.select("key").orderBy(F.xxhash64("key"), "key").limit(sample_rows)
     sample = sample.join(F.broadcast(chosen), "key", "left_semi").select("text").repartition(1)
 
@@ -155,7 +270,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: i
 
     tagger = Tagger()
     for row in sample.mapInArrow(learn, "weights binary, moves binary").collect():
-        tagger.weights = np.frombuffer(row["weights"]).reshape(FEATURES, 3)
+        tagger.weights = np.frombuffer(row["weights"]).reshape(-1, FEATURES, 3)
         tagger.moves = np.frombuffer(row["moves"]).reshape(3, 3)
     return tagger
 
@@ -177,19 +292,10 @@ def find_secrets(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFra
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             found = []
-            for value in batch.column(place):
-                own = value.as_py() or ""
+            texts = [value or "" for value in batch.column(place).to_pylist()]
+            for own, tagged in zip(texts, tagger.spans(texts)):
                 spans = pattern_spans(own)
-                if chains := list(windows(own)):
-                    tags = tagger.decode(np.array([f for f, _ in chains]))
-                    for row, (_, around) in zip(tags.tolist(), chains):
-                        if row[REACH] == BEGIN:
-                            end = REACH
-                            while end < 2 * REACH and row[end + 1] == INSIDE and around[end + 1][1]:
-                                end += 1
-                            a, b = around[REACH][0], around[end][1]
-                            if not any(a < e and s < b for s, _, e in spans):
-                                spans.append((a, 3, b))
+                spans += [(a, 3, b) for a, b in tagged if not any(a < e and s < b for s, _, e in spans)]
                 found.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(spans)])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=schema.names)
 
