@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import (exact_duplicates, mixing, near_duplicates, packing, repeated_passages, secrets,
-                            sharding, top_k, toxicity, url_rules)
+from spikewatch.llm import (exact_duplicates, mixing, near_duplicates, packing, personal_data, repeated_passages,
+                            secrets, sharding, top_k, toxicity, url_rules)
 
 SHARDS = 24
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -88,14 +88,16 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets."""
     docs = documents(spark, folder).select("doc_id", "text")
     found = secrets.find_secrets(docs, secrets.fit(docs))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def of_kind(kind: str) -> Column:
         return F.filter("secrets", lambda s: s["kind"] == kind)
 
@@ -103,3 +105,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, and words that give away whose they are."""
+    found = personal_data.find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    fixed = F.filter("personal_data", lambda s: s["kind"].isin(*personal_data.FIXED))
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("personal_data", lambda s: s["kind"] == kind)
+
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FIXED]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))
