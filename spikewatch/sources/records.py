@@ -2,13 +2,15 @@
 
 The topic's records have Kafka's schema (``key, value, topic, partition,
 offset, timestamp, timestampType``). They come from a live Kafka source
-(``kafka_stream``) or from files with the same schema (``record_files_stream``
+(``kafka_partitions``) or from files with the same schema (``record_files_stream``
 and plain batch reads), and are parsed here under the job's fixed five-field
 line format. Bad records are set aside with a reason rather than dropped.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
@@ -30,17 +32,22 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 PARSED_COLUMNS = ["partition", "offset", "id", "client_id", "mcc", "event_time_ms", "amount"]
 
 
-def kafka_options(bootstrap_servers: str, topic: str, max_offsets_per_trigger: int) -> dict[str, str]:
-    """Options of the live source: one topic from its earliest offset, in micro-batches of bounded size."""
-    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest",
-            "failOnDataLoss": "true", "maxOffsetsPerTrigger": str(max_offsets_per_trigger)}
+def kafka_options(bootstrap_servers: str, topics: list[str], partition: int, max_offsets_per_trigger: int) -> dict[str, str]:
+    """Options of the live source: one partition of the topics from its earliest offset, in micro-batches of bounded size."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "assign": json.dumps({t: [partition] for t in topics}),
+            "startingOffsets": "earliest", "failOnDataLoss": "true", "maxOffsetsPerTrigger": str(max_offsets_per_trigger)}
+
 
+def kafka_partitions(spark: SparkSession, bootstrap_servers: str, topic: str, partitions: int, heartbeats: str | None = None,
+                     max_offsets_per_trigger: int = 5_000_000) -> list[DataFrame]:
+    """One stream for each partition of the topic. Needs the Spark Kafka connector on the classpath.
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
-    """The topic as a stream. Needs the Spark Kafka connector on the classpath."""
-    return (spark.readStream.format("kafka")
-            .options(**kafka_options(bootstrap_servers, topic, max_offsets_per_trigger)).load())
+    ``heartbeats`` names a topic with as many partitions, whose records move time on where no transactions come in.
+    """
+    topics = [t for t in (topic, heartbeats) if t]
+    return [spark.readStream.format("kafka").options(
+        **kafka_options(bootstrap_servers, topics, number, max_offsets_per_trigger // partitions)).load()
+        for number in range(partitions)]
 
 
 def files_stream(spark: SparkSession, path: str, schema: StructType | str,

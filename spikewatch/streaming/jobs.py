@@ -14,6 +14,8 @@ File sinks are exactly-once; the Kafka sink is at-least-once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spikewatch.functions import render
 from spikewatch.operators import blacklist
+from spikewatch.plans import screening
 from spikewatch.session import broadcast_if_small
 from spikewatch.sources import records as rec
 from spikewatch.sources.tables import TRANSACTION_COLUMNS
-from spikewatch.streaming import scoring
+from spikewatch.streaming import history_state, scoring
 
 TX_SCHEMA = ("seq BIGINT, id INT, client_id STRING, mcc STRING, event_time_ms BIGINT, "
              "event_time TIMESTAMP, amount DOUBLE")
@@ -53,17 +56,6 @@ def drop_blocked(stream: DataFrame, blocked: DataFrame) -> DataFrame:
     return stream.join(blocked, on="client_id", how="left_anti")
 
 
-def parse_records(records: DataFrame, topic: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(valid typed transactions, quarantine) of a record stream or table.
-
-    Valid rows keep ``partition, offset, timestamp``; quarantine rows are
-    ``partition, offset, reason, line``.
-    """
-    if topic is not None:
-        records = rec.of_topic(records, topic)
-    return rec.parse(records, keep=["timestamp"]), rec.rejected(records)
-
-
 def scored_text(scored: DataFrame) -> DataFrame:
     """Scored rows rendered as the job's output text record (``value`` as UTF-8 bytes)."""
     text = render.scored_record(F.col("id"), F.col("client_id"), F.col("mcc"), F.col("event_time_ms"),
@@ -118,18 +110,36 @@ def screen_transactions(stream: DataFrame, blocked: DataFrame | None, *, window_
                          distinct=distinct, retention_ms=retention_ms)
 
 
-def screen_records(records: DataFrame, blocked: DataFrame, *, topic: str | None = None, window_s: int = 5,
-                   factor: float = 3.0, retention_ms: int | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
-    """The whole job over topic records: (scored rows, quarantine).
+def set_aside(records: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The records that are not scored: ``partition, offset, outcome, reason, line``.
 
-    Arrival order inside a micro-batch is ``(timestamp, partition, offset)``;
-    micro-batches are taken in the order the source delivers them.
+    ``outcome`` is ``bad`` for records that the parser rejects, with the reason
+    and the text, and ``blocked`` for valid ones of blocked clients.
+    """
+    bad = rec.rejected(records).select("partition", "offset", F.lit("bad").alias("outcome"), "reason", "line")
+    nothing = F.lit(None).cast("string")
+    kept_out = rec.parse(records).join(blocked, on="client_id", how="left_semi")
+    return bad.unionByName(kept_out.select("partition", "offset", F.lit("blocked").alias("outcome"),
+                                           nothing.alias("reason"), nothing.alias("line")))
+
+
+def screen_partitions(partitions: list[DataFrame], blocked: DataFrame, *, topic: str, window_s: int = 5,
+                      factor: float = 3.0) -> tuple[DataFrame, DataFrame]:
+    """The whole job over one stream for each partition of the topic: (scored rows, records set aside).
+
+    Every record is scored in arrival order ``(timestamp, partition, offset)``,
+    whatever portions the partitions come in: it is held back until all
+    partitions have passed its time. Each partition must be in the order of time.
+    Records of other topics are not screened, but move time on for their
+    partition; so heartbeats let a partition without transactions keep up.
     """
-    valid, quarantine = parse_records(records, topic)
-    scored = scoring.score(drop_blocked(valid, blocked), window_s=window_s, factor=factor,
-                           order_cols=rec.ARRIVAL_ORDER, retention_ms=retention_ms)
-    return scored, quarantine
+    merged = history_state.merge_partitions(partitions)
+    # A plain test of the topic would be made before heartbeats can move the watermark.
+    own = merged.where(F.when(F.col("timestamp").isNotNull(), F.col("topic") == F.lit(topic)))
+    valid = drop_blocked(rec.parse(own, keep=["timestamp"]), blocked)
+    scored = history_state.score(valid, window_s=window_s, factor=factor, order=rec.ARRIVAL_ORDER, hold_back=True)
+    seen = rec.of_topic(reduce(DataFrame.unionByName, partitions), topic)
+    return scored, set_aside(seen, blocked)
 
 
 def land_records(records: DataFrame, table: str, quarantine: str, checkpoint: str, topic: str | None = None) -> None:
@@ -155,6 +165,32 @@ def land_records(records: DataFrame, table: str, quarantine: str, checkpoint: st
         raise query.exception()
 
 
+def hand_over(landed: DataFrame, blocked: DataFrame, table: str, *, window_s: int = 5, factor: float = 3.0) -> None:
+    """Score the landed transactions in batch into ``table``, before a stream goes on with :func:`take_over`."""
+    scored = screening.screen(drop_blocked(landed, blocked), None, window_s=window_s, factor=factor, keep_history=True)
+    scored.drop("hist_sum").write.mode("overwrite").parquet(f"{table}/phase=batch/batch=-1")
+
+
+def take_over(stream: DataFrame, landed: DataFrame, blocked: DataFrame, table: str, checkpoint: str, *,
+              window_s: int = 5, factor: float = 3.0, available_now: bool = True) -> StreamingQuery:
+    """Go on with a stream where :func:`hand_over` ended, adding to the same table.
+
+    The first micro-batch takes the landed transactions as history, so rows of
+    any event time see all that came before them. Each micro-batch overwrites its own folder.
+    """
+    scored = history_state.score(drop_blocked(stream, blocked), window_s=window_s, factor=factor,
+                                 landed=drop_blocked(landed, blocked))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.drop("event_time").write.mode("overwrite").parquet(f"{table}/phase=stream/batch={batch_id}")
+
+    spark = stream.sparkSession
+    query = history_state.started(spark, lambda: _start(scored.writeStream.foreachBatch(write), checkpoint, available_now))
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def publish(scored: DataFrame, table: str, checkpoint: str, sink_topic: str, *, sink_dir: str | None = None,
             kafka_servers: str | None = None, quarantine: DataFrame | None = None,
             quarantine_dir: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
@@ -194,32 +230,48 @@ def publish(scored: DataFrame, table: str, checkpoint: str, sink_topic: str, *,
     return queries
 
 
-def screening_job(spark: SparkSession, records: DataFrame | None, entries: DataFrame, settings_lines: DataFrame,
-                  work: str, *, kafka_servers: str | None = None, retention_ms: int | None = None,
-                  available_now: bool = True) -> dict[str, str]:
-    """The whole screening job, configured from its settings file.
+@dataclass
+class ScreeningRun:
+    """The folders that a screening job writes, and its queries."""
+
+    scored: str
+    sink: str
+    set_aside: str
+    queries: list[StreamingQuery]
+
+    def finish(self) -> None:
+        """Take in what has come so far, then stop."""
+        try:
+            for query in self.queries:
+                query.processAllAvailable()
+        finally:
+            for query in self.queries:
+                query.stop()
+
+
+def screening_job(spark: SparkSession, partitions: list[DataFrame] | int, entries: DataFrame, settings_lines: DataFrame,
+                  work: str, *, heartbeats: str | None = None) -> ScreeningRun:
+    """Start the whole screening job, configured from its settings file; it runs until it is stopped.
 
     Settings are validated before any record is read (a missing or
-    non-numeric window stops the job). Without ``records`` the job reads and
-    writes the Kafka topics on the servers that the settings name. Returns the
-    folders it writes: ``scored``, ``sink``, ``quarantine`` and ``checkpoint``
-    below ``work``. Without ``available_now`` it returns while its queries run
-    on; wait for them with ``spark.streams.awaitAnyTermination()``.
+    non-numeric window stops the job). ``partitions`` are the streams of the
+    topic's partitions, see :func:`screen_partitions`; given their number
+    instead, the job reads and writes the Kafka topics on the servers that the
+    settings name. Its folders lie below ``work``; started again with the same
+    one, it goes on where it stopped.
     """
     from spikewatch.sources.settings import job_settings
 
-    cfg = job_settings(settings_lines)
-    if records is None:
+    cfg, kafka_servers = job_settings(settings_lines), None
+    if isinstance(partitions, int):
         if not (cfg.source_servers and cfg.sink_servers):
             raise ValueError("settings file lacks source.bootstrap-server or sink.bootstrap-server")
-        records = rec.kafka_stream(spark, cfg.source_servers, cfg.source_topic)
-        kafka_servers = kafka_servers or cfg.sink_servers
-    blocked = load_blocked(entries)
-    scored, quarantine = screen_records(records, blocked, topic=cfg.source_topic, window_s=cfg.window_s,
-                                        factor=cfg.factor, retention_ms=retention_ms)
-    paths = {"scored": f"{work}/scored", "sink": f"{work}/sink", "quarantine": f"{work}/quarantine",
-             "checkpoint": f"{work}/checkpoint"}
-    publish(scored, paths["scored"], paths["checkpoint"], cfg.sink_topic, sink_dir=paths["sink"],
-            kafka_servers=kafka_servers, quarantine=quarantine, quarantine_dir=paths["quarantine"],
-            available_now=available_now)
-    return paths
+        partitions = rec.kafka_partitions(spark, cfg.source_servers, cfg.source_topic, partitions, heartbeats)
+        kafka_servers = cfg.sink_servers
+    scored, aside = screen_partitions(partitions, load_blocked(entries), topic=cfg.source_topic, window_s=cfg.window_s,
+                                      factor=cfg.factor)
+    run = ScreeningRun(f"{work}/scored", f"{work}/sink", f"{work}/set-aside", [])
+    run.queries = history_state.started(spark, lambda: publish(
+        scored, run.scored, f"{work}/checkpoint", cfg.sink_topic, sink_dir=run.sink, kafka_servers=kafka_servers,
+        quarantine=aside, quarantine_dir=run.set_aside, available_now=False))
+    return run

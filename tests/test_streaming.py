@@ -6,7 +6,11 @@ micro-batch.
 
 from __future__ import annotations
 
+import math
+import os
+import re
 import uuid
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -16,7 +20,7 @@ from spikewatch.operators import blacklist
 from spikewatch.plans import reports, screening
 from spikewatch.session import shared_dir
 from spikewatch.sources import records
-from spikewatch.streaming import jobs
+from spikewatch.streaming import history_state, jobs
 from tests.compare import assert_same_rows
 from tests.test_history_properties import make_rows
 
@@ -135,40 +139,123 @@ def test_rows_that_come_a_month_late_see_their_whole_history(spark):
     assert_same_rows(got, screening.screen(df, None).toPandas(), ["seq"])
 
 
+def deliver_lines(spark, folder, records):
+    """Add (offset, seconds, topic, line) as one file of topic records to a partition's folder."""
+    number = int(folder[-1])
+    (spark.createDataFrame(records, "offset long, seconds double, topic string, line string")
+     .selectExpr("cast(null as binary) key", "encode(line, 'UTF-8') value", "topic", f"{number} partition", "offset",
+                 "timestamp_millis(cast(1746403200000 + 1000 * seconds as long)) timestamp", "0 timestampType")
+     .coalesce(1).write.mode("append").parquet(folder))
+
+
+SETTINGS = ["source.topic=in", "sink.topic=out", "window-duration=5"]
+
+
 def test_job_picks_up_new_records_while_it_runs(spark):
-    # Made-up records and settings; the second file arrives after the first has been scored.
+    # Made-up records and settings; later files arrive after the first has been scored.
     work = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
-    lines = ["1,A,5411,05/05/2025 00:00:00,10.0", "broken", "2,A,5411,05/05/2025 00:00:02,50.0"]
-
-    def deliver(offset):
-        (spark.createDataFrame([(lines[offset], offset)], "line string, offset long")
-         .selectExpr("cast(null as binary) key", "encode(line, 'UTF-8') value", "'in' topic", "0 partition", "offset",
-                     "timestamp_seconds(1746403200 + offset) timestamp", "0 timestampType")
-         .coalesce(1).write.parquet(f"{work}/feed/f{offset}"))
-
-    settings = spark.createDataFrame(
-        list(enumerate(["source.topic=in", "sink.topic=out", "window-duration=5"], 1)), "line_no long, line string")
-    deliver(0)
-    paths = jobs.screening_job(spark, records.record_files_stream(spark, f"{work}/feed/f*/*.parquet"),
-                               entries(spark), settings, work, available_now=False)
-    running = spark.streams.active
-    try:
-        for offset in (1, 2):
-            for query in running:
-                query.processAllAvailable()
-            deliver(offset)
-        for query in running:
+    settings = spark.createDataFrame(list(enumerate(SETTINGS, 1)), "line_no long, line string")
+    pieces = [[(0, 0.0, "in", "1,A,5411,05/05/2025 00:00:00,10.0")], [(1, 1.0, "in", "broken"), (2, 1.5, "in", "9,b,,05/05/2025 00:00:00,1.0")],
+              [(3, 2.0, "in", "2,A,5411,05/05/2025 00:00:02,50.0")], [(-1, 9.0, "beats", None)]]
+    deliver_lines(spark, f"{work}/feed0", pieces[0])
+    run = jobs.screening_job(spark, [records.record_files_stream(spark, f"{work}/feed0")], entries(spark), settings, work)
+    for piece in pieces[1:]:
+        for query in run.queries:
             query.processAllAvailable()
-    finally:
-        for query in running:
-            query.stop()
-    assert len(running) == 2
-    scored = spark.read.parquet(paths["scored"]).orderBy("offset").collect()
+        deliver_lines(spark, f"{work}/feed0", piece)
+    run.finish()
+    scored = spark.read.parquet(run.scored).orderBy("offset").collect()
     assert [(r["id"], r["client_avg"], r["rule"]) for r in scored] == [(1, 0.0, True), (2, 10.0, True)]
-    assert [r["line"] for r in spark.read.parquet(paths["quarantine"]).collect()] == ["broken"]
+    aside = spark.read.parquet(run.set_aside).orderBy("offset").collect()
+    assert [(r["offset"], r["outcome"], r["line"]) for r in aside] == [(1, "bad", "broken"), (2, "blocked", None)]
+    assert {r["offset"] for r in spark.read.parquet(run.sink).select(F.col("src_offset").alias("offset")).collect()} == {0, 3}
+
+
+@pytest.mark.parametrize("cuts", [[[0, 9, 12], [0, 2, 12]], [[0, 1, 12], [0, 11, 12]]])
+def test_scores_follow_arrival_order_however_partitions_are_cut(spark, cuts):
+    """Client A pays through both partitions; one of them always lags behind the other."""
+    work = f"{shared_dir(spark)}/test-{uuid.uuid4().hex[:8]}"
+    amounts = [[float(3 * i + p + 1) for i in range(12)] for p in range(2)]
+    lines = [[(i, i + p / 2, "in", f"{i},A,5411,05/05/2025 00:00:{i:02d},{amounts[p][i]}") for i in range(12)] for p in range(2)]
+    streams = []
+    for p in range(2):
+        deliver_lines(spark, f"{work}/feed{p}", [(-1, -1.0, "beats", None)])
+        streams.append(records.record_files_stream(spark, f"{work}/feed{p}", None))
+    scored, _ = jobs.screen_partitions(streams, jobs.load_blocked(entries(spark)), topic="in", window_s=3)
+    for step in range(3):
+        for p in range(2):
+            end = [(-1, 99.0, "beats", None)] if step == 2 else lines[p][cuts[p][step]:cuts[p][step + 1]]
+            deliver_lines(spark, f"{work}/feed{p}", end)
+        history_state.started(spark, lambda: jobs.run(scored, f"{work}/out", f"{work}/checkpoint"))
+    got = {(r["offset"], r["partition"]): r["client_avg"] for r in spark.read.parquet(f"{work}/out").collect()}
+    arrived = [(i, p) for i in range(12) for p in range(2)]
+    for at, (i, p) in enumerate(arrived):
+        history = [amounts[q][j] for j, q in arrived[:at] if i - 3 <= j]
+        assert got[i, p] == (sum(history) / len(history) if history else 0.0)
+    assert len(got) == 24
+
+
+@pytest.mark.parametrize("landed", [0.2, 0.7])
+def test_stream_takes_over_landed_history(spark, landed):
+    rows = make_rows(25, n=150)
+    df = tx_frame(spark, rows)
+    cut = sorted(r[0] for r in rows)[int(landed * len(rows))]
+    # Made-up row that comes last, in the middle of the landed history.
+    late = tx_frame(spark, [(10**9, "A", sorted(r[2] for r in rows)[40], 7.0)])
+    df = df.unionByName(late)
+    before, blocked = df.where(F.col("seq") <= cut), jobs.load_blocked(entries(spark))
+    path, work = feed(spark, df.where(F.col("seq") > cut), 3)
+    jobs.hand_over(before, blocked, f"{work}/table")
+    jobs.take_over(jobs.transaction_files_stream(spark, path), before, blocked, f"{work}/table", f"{work}/checkpoint")
+    got = spark.read.parquet(f"{work}/table").toPandas()
+    want = screening.screen(df, entries(spark), keep_history=True).drop("hist_sum").toPandas()
+    assert_same_rows(got, want, ["seq"])
+    assert set(got["phase"]) == {"batch", "stream"}
+
+
+def test_distinct_history_by_bucket_equals_batch(spark):
+    df = tx_frame(spark, make_rows(26, n=150))
+    copies = df.filter(F.col("seq") % 4 == 1).withColumn("seq", F.col("seq") + 100_000)  # made-up repeated deliveries
+    df = df.unionByName(copies)
+    path, work = feed(spark, df, 4)
+    scored = history_state.score(jobs.transaction_files_stream(spark, path), distinct=True, bucket_ms=7000)
+    history_state.started(spark, lambda: jobs.run(scored, f"{work}/out", f"{work}/checkpoint"))
+    want = reports.distinct_history_scores(df).toPandas()
+    assert_same_rows(spark.read.parquet(f"{work}/out").toPandas(), want, ["seq"], cols=["seq", "client_avg", "rule"])
+
+
+def test_state_written_does_not_grow_with_a_clients_history(spark):
+    # Made-up rows: one client pays 200 times a day, for eight days.
+    rows = [(d * 1000 + i, "A", d * 86_400_000 + i * 1000, 1.0 + i) for d in range(8) for i in range(200)]
+    path, work = feed(spark, tx_frame(spark, rows), 8)
+    scored = history_state.score(jobs.transaction_files_stream(spark, path))
+    history_state.started(spark, lambda: jobs.run(scored, f"{work}/out", f"{work}/checkpoint"))
+    written: dict[int, int] = {}
+    for folder, _, names in os.walk(f"{work}/checkpoint/state".removeprefix("file:")):
+        for name in names:
+            if name.endswith(".changelog"):
+                version = int(re.match(r"\d+", name)[0])
+                written[version] = written.get(version, 0) + os.path.getsize(os.path.join(folder, name))
+    assert len(written) == 8 and written[8] < 1.5 * written[2]
+
+
+def test_history_means_equal_a_plain_definition():
+    draw = np.random.default_rng(4)
+    special = [float("nan"), float("inf"), float("-inf"), 1e30, 0.123456789012345, 1e-300, -5.0]
+    for n, stored, exotic in [(1, 0, 0), (40, 10, 0), (400, 150, 0), (300, 100, 0.05), (90, 0, 0.3)]:
+        t = draw.integers(0, 60, n) * 1000
+        amounts = np.where(draw.random(n) < exotic, draw.choice(special, n), np.round(draw.normal(20, 50, n), 2))
+        enters = draw.random(n) < 0.8
+        sizes, found = history_state.means(amounts, stored, t, enters, 7000)
+        for i in range(stored, n):
+            own = [a for a, u, e in zip(amounts[:i].tolist(), t, enters) if e and t[i] - 7000 <= u <= t[i]]
+            finite = all(map(math.isfinite, own))
+            want = float(sum(map(Fraction, map(repr, own))) / len(own)) if own and finite else sum(own) / max(len(own), 1)
+            assert sizes[i - stored] == len(own)
+            assert found[i - stored] == want or math.isnan(want) and math.isnan(found[i - stored])
 
 
-def test_live_source_is_read_in_bounded_batches():
-    options = records.kafka_options("broker:9092", "in", 1000)
-    assert options["subscribe"] == "in" and options["startingOffsets"] == "earliest"
+def test_live_source_reads_one_partition_in_bounded_batches():
+    options = records.kafka_options("broker:9092", ["in", "beats"], 3, 1000)
+    assert options["assign"] == '{"in": [3], "beats": [3]}' and options["startingOffsets"] == "earliest"
     assert options["maxOffsetsPerTrigger"] == "1000"
