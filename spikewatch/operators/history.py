@@ -44,8 +44,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.exact import (PARTS, TERM_TYPE, amount_parts, beyond_decimals, finish_mean, finish_sum,
-                                        zero_part)
+from spikewatch.functions.exact import PARTS, TERM_TYPES, amount_parts, finish_mean, finish_sum, occurring_parts, zero_part
 
 DEFAULT_BUCKET_MS = 60_000
 # Largest (client, bucket) partition that one task ranks and scans whole.
@@ -98,13 +97,18 @@ def _range_delta(partition: list[Column], contributor: Column, window_ms: int,
 
 def _term(value: Column, part: str) -> Column:
     """``value`` in the type whose sums and differences keep all decimals."""
-    return value.cast(TERM_TYPE) if part == "dec" else value
+    return value.cast(TERM_TYPES[part]) if part in TERM_TYPES else value
+
+
+def _held_parts(df: DataFrame) -> list[str]:
+    """The parts that ``df`` carries; parts that no amount has are left out."""
+    return [p for p in PARTS if f"_p_{p}" in df.columns]
 
 
 def _accumulate(df: DataFrame, deltas: dict[str, Column], query: Column) -> DataFrame:
     """Add ``deltas`` to the ``_h_*`` accumulators of the query rows (one projection)."""
     acc = {f"_h_{p}": F.when(query, _term(F.col(f"_h_{p}"), p) + _term(deltas[p], p)).otherwise(F.col(f"_h_{p}")).alias(f"_h_{p}")
-           for p in PARTS}
+           for p in deltas}
     return df.select(*[acc.get(c, F.col(c)) for c in df.columns])
 
 
@@ -112,14 +116,14 @@ def _arrival_order(df: DataFrame, levels: int, window_ms: int, split_from: int |
     """Accumulate arrival-order history parts level by level.
 
     Each level is one sort and one window pass over the same partitions; the
-    level's sums are folded into six accumulators straight away, so the rows
+    level's sums are folded into one accumulator for each part straight away, so the rows
     that the next level sorts stay narrow. With ``split_from = S`` the rows
     are partitioned by ``(client_id, _b, r >> S)``: levels below ``S`` stay
     inside those chunks, and the levels from ``S`` up, whose blocks span
     chunks, are computed by ``_spread_level``.
     """
-    query = ~F.col("_ctx")
-    df = df.select("*", *[zero_part(p).alias(f"_h_{p}") for p in PARTS])
+    query, held = ~F.col("_ctx"), _held_parts(df)
+    df = df.select("*", *[zero_part(p).alias(f"_h_{p}") for p in held])
     local_levels = levels if split_from is None else min(levels, split_from)
     chunk = [] if split_from is None else [F.shiftrightunsigned(F.col("_r"), split_from)]
     for lvl in range(local_levels):
@@ -127,7 +131,7 @@ def _arrival_order(df: DataFrame, levels: int, window_ms: int, split_from: int |
         half = F.shiftrightunsigned(F.col("_r"), lvl).bitwiseAND(F.lit(1))
         partition = [F.col("client_id"), F.col("_b"), *chunk, blk]
         contributor = (half == 0) & F.col("_c")
-        deltas = {p: _range_delta(partition, contributor, window_ms, p) for p in PARTS}
+        deltas = {p: _range_delta(partition, contributor, window_ms, p) for p in held}
         df = _accumulate(df, deltas, query & (half == 1))
     for lvl in range(local_levels, levels):
         df = _spread_level(df, lvl, window_ms)
@@ -149,40 +153,40 @@ def _spread_level(df: DataFrame, lvl: int, window_ms: int) -> DataFrame:
 
     # The level reads its input three times; a reliable checkpoint in the shared
     # folder keeps the plan from growing with every level.
-    df = df.checkpoint(eager=True)
+    df, held = df.checkpoint(eager=True), _held_parts(df)
     blk = F.shiftrightunsigned(F.col("_r"), lvl + 1).alias("_blk")
     half = F.shiftrightunsigned(F.col("_r"), lvl).bitwiseAND(F.lit(1))
     scope = ["client_id", "_b", "_blk"]
     contrib = df.filter((half == 0) & F.col("_c")).select(
         "client_id", "_b", blk, F.col(T).alias("_t"), F.lit(0).alias("_kind"),
         F.lit(None).cast("long").alias("_q"), F.lit(True).alias("_plus"),
-        *[F.col(f"_p_{p}").alias(f"_v_{p}") for p in PARTS])
+        *[F.col(f"_p_{p}").alias(f"_v_{p}") for p in held])
     queries = df.filter((half == 1) & ~F.col("_ctx"))
     probes = [queries.select("client_id", "_b", blk, (F.col(T) - offset).alias("_t"), F.lit(1).alias("_kind"),
                              F.col("seq").alias("_q"), F.lit(plus).alias("_plus"),
-                             *[zero_part(p).alias(f"_v_{p}") for p in PARTS])
+                             *[zero_part(p).alias(f"_v_{p}") for p in held])
               for offset, plus in ((0, True), (window_ms + 1, False))]
     events = contrib.unionByName(probes[0]).unionByName(probes[1])
-    summed = running(events, "_t", ["_t", "_kind"], {f"_s_{p}": (F.col(f"_v_{p}"), "sum") for p in PARTS},
+    summed = running(events, "_t", ["_t", "_kind"], {f"_s_{p}": (F.col(f"_v_{p}"), "sum") for p in held},
                      scope=scope, inclusive=True)
-    signed = {p: F.when(F.col("_plus"), F.col(f"_s_{p}")).otherwise(-F.col(f"_s_{p}")) for p in PARTS}
+    signed = {p: F.when(F.col("_plus"), F.col(f"_s_{p}")).otherwise(-F.col(f"_s_{p}")) for p in held}
     per_row = (summed.filter(F.col("_q").isNotNull()).groupBy("_q")
-               .agg(*[F.sum(signed[p]).alias(f"_d_{p}") for p in PARTS]))
+               .agg(*[F.sum(signed[p]).alias(f"_d_{p}") for p in held]))
     joined = df.join(per_row, df["seq"] == per_row["_q"], "left")
-    deltas = {p: F.coalesce(F.col(f"_d_{p}"), zero_part(p)) for p in PARTS}
+    deltas = {p: F.coalesce(F.col(f"_d_{p}"), zero_part(p)) for p in held}
     out = _accumulate(joined, deltas, F.col("_q").isNotNull())
-    return out.drop("_q", *[f"_d_{p}" for p in PARTS])
+    return out.drop("_q", *[f"_d_{p}" for p in held])
 
 
-def _event_order_parts(window_ms: int) -> dict[str, Column]:
+def _event_order_parts(held: list[str], window_ms: int) -> dict[str, Column]:
     """History parts in ``(t, seq)`` order: earlier times in the window plus equal times with smaller seq."""
     partition = [F.col("client_id"), F.col("_b")]
     ties = Window.partitionBy("client_id", "_b", T).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     total = {}
-    for p in PARTS:
+    for p in held:
         contrib = F.when(F.col("_c"), F.col(f"_p_{p}")).otherwise(zero_part(p))
         earlier = _range_delta(partition, F.col("_c"), window_ms, p, upper=-1)
-        total[p] = earlier + F.coalesce(F.sum(contrib).over(ties), zero_part(p))
+        total[p] = _term(earlier, p) + _term(F.coalesce(F.sum(contrib).over(ties), zero_part(p)), p)
     return total
 
 
@@ -205,11 +209,12 @@ def _sum_doubles(df: DataFrame, bucketed: DataFrame, window_ms: int, order: str)
             .withColumn("h_xtra", F.when(F.col("h_xtra") > 0, total).otherwise(F.lit(0.0))).drop("_held"))
 
 
-def _measure(df: DataFrame) -> tuple[int, bool]:
-    """Rows of the largest (client, bucket), and whether any amount is beyond the decimal type."""
-    found = (df.groupBy("client_id", "_b").agg(F.count(F.lit(1)).alias("n"), F.max(beyond_decimals("amount")).alias("x"))
-             .agg(F.max("n").alias("n"), F.max("x").alias("x")).first())
-    return found["n"] or 0, bool(found["x"])
+def _measure(df: DataFrame) -> tuple[int, list[str]]:
+    """Rows of the largest (client, bucket), and the parts that the amounts have."""
+    flags = occurring_parts(F.col("amount"))
+    found = (df.groupBy("client_id", "_b").agg(F.count(F.lit(1)).alias("n"), *[c.alias(p) for p, c in flags.items()])
+             .agg(F.max("n").alias("largest"), *[F.max(p).alias(p) for p in flags]).first())
+    return found["largest"] or 0, [p for p in PARTS if p not in flags or found[p]]
 
 
 def _levels_for(largest: int) -> int:
@@ -219,7 +224,7 @@ def _levels_for(largest: int) -> int:
 def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
                   contributes: Column | None = None, bucket_ms: int | None = None,
                   levels: int | None = None, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """Add the history parts ``h_n, h_dec, h_xtra, h_nan, h_pinf, h_ninf`` to every row.
+    """Add the history parts ``h_n, h_dec, h_low, h_xtra, h_nan, h_pinf, h_ninf`` to every row.
 
     ``rows`` needs ``seq`` (unique, arrival order), ``client_id``,
     ``event_time_ms`` and ``amount``; other columns pass through. Only rows for
@@ -238,19 +243,19 @@ def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
     bucket = max(window_ms, int(bucket_ms or DEFAULT_BUCKET_MS), 1)
     out_cols = rows.columns
     df = bucketed = _bucketed(rows, window_ms, bucket, contributes)
+    largest, held = _measure(df)
+    df = df.drop(*[f"_p_{p}" for p in PARTS if p not in held])
 
-    def finished(df: DataFrame, doubles: bool) -> DataFrame:
-        df = df.select(*dict.fromkeys([*out_cols, "client_id", "_b", "_ctx"]), *[f"h_{p}" for p in PARTS])
-        df = df.filter(~F.col("_ctx"))
-        if doubles:
+    def finished(df: DataFrame) -> DataFrame:
+        parts = [F.col(f"h_{p}") if p in held else zero_part(p).alias(f"h_{p}") for p in PARTS]
+        df = df.select(*dict.fromkeys([*out_cols, "client_id", "_b", "_ctx"]), *parts).filter(~F.col("_ctx"))
+        if "xtra" in held:
             df = _sum_doubles(df, bucketed, window_ms, order)
         return df.select(*out_cols, *[f"h_{p}" for p in PARTS])
 
     if order == "event":
-        parts = _event_order_parts(window_ms)
-        doubles = not rows.where(beyond_decimals("amount")).isEmpty()
-        return finished(df.select("*", *[parts[p].alias(f"h_{p}") for p in PARTS]), doubles)
-    largest, doubles = _measure(df)
+        parts = _event_order_parts(held, window_ms)
+        return finished(df.select("*", *[parts[p].alias(f"h_{p}") for p in held]))
     n_levels = _levels_for(largest) if levels is None else int(levels)
     if largest <= max_group_rows:
         rank = F.row_number().over(Window.partitionBy("client_id", "_b").orderBy("seq")) - 1
@@ -264,7 +269,7 @@ def history_parts(rows: DataFrame, window_ms: int, *, order: str = "arrival",
         df = df.withColumn("_r", F.col("_r1") - 1).drop("_r1")
         df = df.repartition("client_id", "_b", F.shiftrightunsigned(F.col("_r"), split_from))
         df = _arrival_order(df, n_levels, window_ms, split_from=split_from)
-    return finished(df.withColumnsRenamed({f"_h_{p}": f"h_{p}" for p in PARTS}), doubles)
+    return finished(df.withColumnsRenamed({f"_h_{p}": f"h_{p}" for p in held}))
 
 
 def trailing_average(rows: DataFrame, window_ms: int, *, order: str = "arrival",

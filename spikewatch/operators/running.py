@@ -11,26 +11,35 @@ of a numeric order key:
    gives, per chunk, the carry from all earlier chunks of the scope;
 3. the carry is joined back and combined with the local value.
 
-The small table has at most ``chunks`` rows per scope value (for a global
-scope: at most ``chunks`` rows, which is why it may be broadcast).
+The small table has at most one row per range and scope value. Ranges hold about
+a million rows, so even a global order over 10**12 rows has a million of them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
-MAX_CHUNKS = 512
-
+ROWS_PER_CHUNK = 1_000_000
+NESTED_BOUNDS = 512  # a CASE expression over more bounds takes long to compile
 
-def default_chunks(df: DataFrame) -> int:
-    """Chunks per order: a few per shuffle partition, capped to keep the carry table small."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    return max(2, min(MAX_CHUNKS, 4 * parts))
 
+def chunk_bounds(df: DataFrame, key: str, chunks: int | None) -> list[float]:
+    """Approximate quantiles of ``key`` that cut it into about ``chunks`` ranges.
 
-def chunk_bounds(df: DataFrame, key: str, chunks: int) -> list[float]:
-    """Approximate quantiles of ``key`` that cut it into about ``chunks`` ranges."""
+    By default these are four for each shuffle partition, and as many more as
+    keep a range near ``ROWS_PER_CHUNK`` rows.
+    """
+    if chunks is None:
+        least = max(2, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+        probs = F.array(*[F.lit(i / least) for i in range(1, least)])
+        found = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(key, probs, F.lit(4 * least)).alias("b")).first()
+        chunks = math.ceil(found["n"] / ROWS_PER_CHUNK)
+        if chunks <= least:
+            return sorted({float(b) for b in found["b"] or []})
     if chunks <= 1:
         return []
     probs = [i / chunks for i in range(1, chunks)]
@@ -39,11 +48,15 @@ def chunk_bounds(df: DataFrame, key: str, chunks: int) -> list[float]:
 
 
 def chunk_of(value: Column, bounds: list[float]) -> Column:
-    """Number of bounds at or below ``value``: a binary search written as nested CASEs.
+    """Number of bounds at or below ``value``: a binary search, written as nested CASEs while these are few.
 
     Non-decreasing in ``value``, so each chunk is a contiguous range of the order.
     """
     v = value.cast("double")
+    if len(bounds) > NESTED_BOUNDS:
+        held, steps = F.lit(bounds), [1 << k for k in reversed(range(len(bounds).bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: at + F.when(
+            F.get(held, at + step - 1) <= v, step).otherwise(F.lit(0)))
 
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
@@ -54,10 +67,18 @@ def chunk_of(value: Column, bounds: list[float]) -> Column:
     return search(0, len(bounds)).cast("int")
 
 
+def _added(local: Column, carry: Column, kind: DataType) -> Column:
+    """Their sum, null counting as 0; decimals are narrowed first, so that Spark keeps all their digits."""
+    if isinstance(kind, DecimalType):
+        kind = DecimalType(min(kind.precision, 37), kind.scale)
+        local, carry = local.cast(kind), carry.cast(kind)
+    return F.coalesce(local, F.lit(0).cast(kind)) + F.coalesce(carry, F.lit(0).cast(kind))
+
+
 _COMBINE = {
-    "sum": lambda local, carry: F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0)),
-    "max": lambda local, carry: F.greatest(local, carry),
-    "min": lambda local, carry: F.least(local, carry),
+    "sum": _added,
+    "max": lambda local, carry, kind: F.greatest(local, carry),
+    "min": lambda local, carry, kind: F.least(local, carry),
 }
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -73,7 +94,6 @@ def running(df: DataFrame, key: str, order: list[str], aggs: dict[str, tuple[Col
     current row. Sums of an empty prefix are 0; max/min of an empty prefix are null.
     """
     scope = list(scope or [])
-    chunks = default_chunks(df) if chunks is None else int(chunks)
     bounds = chunk_bounds(df, key, chunks)
     df = df.withColumn("_chunk", chunk_of(F.col(key), bounds))
     upper = 0 if inclusive else -1
@@ -88,11 +108,11 @@ def running(df: DataFrame, key: str, order: list[str], aggs: dict[str, tuple[Col
                           *[_AGG[aggs[n][1]](F.col(f"_tot_{n}")).over(w_carry).alias(f"_carry_{n}")
                             for n in names])
     if not scope:
-        carry = F.broadcast(carry)  # at most ``chunks`` rows
+        carry = F.broadcast(carry)  # one row for each range
     joined = df.join(carry, on=[*scope, "_chunk"], how="left")
     out = joined.select(*[c for c in df.columns if not c.startswith("_loc_") and c != "_chunk"],
-                        *[_COMBINE[aggs[n][1]](F.col(f"_loc_{n}"), F.col(f"_carry_{n}")).alias(n)
-                          for n in names])
+                        *[_COMBINE[aggs[n][1]](F.col(f"_loc_{n}"), F.col(f"_carry_{n}"), df.schema[f"_loc_{n}"].dataType)
+                          .alias(n) for n in names])
     return out
 
 

@@ -11,8 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from spikewatch.functions.exact import PARTS, amount_parts, exact_finite_sum, finish_mean, finish_sum
+from spikewatch.functions.exact import (DIVIDED_TYPE, PARTS, TERM_TYPES, amount_parts, exact_finite_sum, finish_mean,
+                                        finish_sum)
 from spikewatch.operators import blacklist, history, profile, rules
 from spikewatch.operators.running import running
 from spikewatch.plans.screening import DEFAULT_WINDOW_S, screen
@@ -153,23 +155,25 @@ def mean_merge(transactions: DataFrame, entries: DataFrame) -> DataFrame:
                          finish_mean("m_").alias("mean"))
 
 
-def _exactly_equal_means(a: str, b: str):
+def _exactly_equal_means(a: str, b: str) -> Column:
     """Whether two history means (from parts ``{a}*`` and ``{b}*``) are equal as exact means.
 
     Empty histories have mean 0.0. Exact decimal sums are compared by
     cross-multiplying with the counts; non-finite or out-of-range sums fall
     back to comparing the doubles, NaN equal to NaN.
     """
-    na, nb = F.col(f"{a}n"), F.col(f"{b}n")
-    da, db = F.col(f"{a}dec"), F.col(f"{b}dec")
+    count = {p: F.greatest(F.col(f"{p}n"), F.lit(1)).try_cast(DecimalType(10, 0)) for p in (a, b)}
+
+    def apart(part: str, kind: DecimalType) -> Column:
+        product = {p: (F.col(f"{p}{part}").try_cast(kind) * count[q]).cast(TERM_TYPES[part]) for p, q in ((a, b), (b, a))}
+        return product[a] - product[b]
+
     avg_a, avg_b = finish_mean(a), finish_mean(b)
     doubles_equal = (avg_a == avg_b) | (F.isnan(avg_a) & F.isnan(avg_b))
-    exact = (F.when((na == 0) & (nb == 0), F.lit(True))
-             .when(na == 0, db == 0)
-             .when(nb == 0, da == 0)
-             .when(na == nb, da == db)
-             .otherwise(da * nb == db * na))
-    return F.when(_plain(a) & _plain(b), exact).otherwise(doubles_equal)
+    # Decimals after the twelfth add up to less than 0.01, whatever the count.
+    high, low = apart("dec", DIVIDED_TYPE), apart("low", DecimalType(24, 24))
+    exact = F.coalesce(high.try_cast(DecimalType(38, 24)) == -low, F.lit(False))
+    return F.when(_plain(a) & _plain(b) & high.isNotNull(), exact).otherwise(doubles_equal)
 
 
 def order_sensitivity(transactions: DataFrame, window_s: int = DEFAULT_WINDOW_S) -> DataFrame:

@@ -186,7 +186,7 @@ def test_client_key_variants_brute_force(spark, data_root):
 
 def test_pooled_reference_over_records_brute_force(spark, data_root):
     """The never-reset pool over the topic's records, recomputed in plain Python from the reference parser."""
-    from decimal import Decimal
+    from fractions import Fraction
 
     folder = f"{data_root}/sf0.001"
     recs = src.tx_records(spark, folder).select("partition", "offset", "topic", "timestamp", "value").toPandas()
@@ -199,15 +199,15 @@ def test_pooled_reference_over_records_brute_force(spark, data_root):
         reason, fields = reference_record(v)
         if reason is None and fields[1] not in blocked:
             rows.append((p, o, fields[1], fields[3], fields[4]))
-    pool_n, pool_sum, bad = 0, Decimal(0), False
+    pool_n, pool_sum, bad = 0, Fraction(0), False
     want = {}
     for i, (p, o, client, t, amount) in enumerate(rows):
         hist = [a for (_, _, c, t2, a) in rows[:i] if c == client and t - 5000 <= t2 <= t]
         pool_n += len(hist)
         finite = [a for a in hist if math.isfinite(a)]
         bad = bad or len(finite) != len(hist)
-        pool_sum += sum((Decimal(repr(a)) for a in finite), Decimal(0))
-        avg = 0.0 if pool_n == 0 else float(pool_sum) / pool_n
+        pool_sum += sum(Fraction(repr(a)) for a in finite)
+        avg = 0.0 if pool_n == 0 else float(pool_sum / pool_n)
         want[(p, o)] = None if bad else avg
     got = {(r["partition"], r["offset"]): r["client_avg"] for r in jobs.screen_pooled_reference(spark, folder).collect()}
     assert got.keys() == want.keys()
