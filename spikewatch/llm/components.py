@@ -15,6 +15,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def named_apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with names that no operation uses, and the new name of each column; ``toDF`` gives the old ones back."""
+    names = {c: f"given_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def _towards_smallest(pairs: DataFrame) -> DataFrame:
     """Tie every neighbour ``b`` of ``a``, and ``a`` itself, to the smallest of them all."""
     smallest = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))

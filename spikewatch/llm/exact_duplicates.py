@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.llm.components import named_apart
+
 SALTS = 16
 
 
@@ -50,7 +52,9 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", salts:
     Null keys come last. Of rows that share their key and text, any one stands for all.
     """
     columns = docs.columns
-    if not docs.groupBy(F.col(f"`{key}`")).count().where("count > 1").isEmpty():
-        digest = F.sha2(normalised(F.col(f"`{text}`")), 256)
+    docs, names = named_apart(docs)
+    key, text = names[key], names[text]
+    if not docs.groupBy(key).count().where("count > 1").isEmpty():
+        digest = F.sha2(normalised(F.col(text)), 256)
         docs = docs.withColumn("copy_digest", digest).dropDuplicates([key, "copy_digest"]).drop("copy_digest")
-    return mark_copies(docs, key, text, salts).where("kept").select(*[F.col(f"`{c}`") for c in columns])
+    return mark_copies(docs, key, text, salts).where("kept").select(*names.values()).toDF(*columns)

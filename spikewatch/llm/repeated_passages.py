@@ -16,6 +16,7 @@ from spikewatch.llm.wordhash import Words, window_hashes, word_slices
 
 BYTES_PER_PART = 16 << 20
 LEAST_PARTS = 32
+SLICE_BYTES = 2 << 20  # each slice sends one row to every part that has any of its windows
 SENT_BYTES = 7
 
 
@@ -65,7 +66,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.stack([batch.column(k).to_numpy() for k in range(2)], axis=1)
-            for words in word_slices(batch.column(2)):
+            for words in word_slices(batch.column(2), SLICE_BYTES):
                 hashes, row = windows(words, width)
                 own = ids[words.row:words.row + len(words.first) - 1]
                 order = np.lexsort([ranks(own)[row], hashes])  # stable: windows of one document stay in order
@@ -79,12 +80,14 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                 row = row[order]
                 bounds = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
                 out = []
-                for a, b in zip(bounds[:-1], bounds[1:]):
+                filled = [k for k in range(parts) if bounds[k] < bounds[k + 1]]
+                for a, b in [(bounds[k], bounds[k + 1]) for k in filled]:
                     starts = np.flatnonzero(np.diff(row[a:b], prepend=-1))
                     out.append((own[row[a:b][starts]].tobytes(), starts.astype(np.int32).tobytes(), sent[a:b].tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(parts), pa.int32()), *[pa.array(column, pa.binary()) for column in zip(*out)]],
-                    names=["part", "ids", "starts", "hashes"])
+                if out:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(filled, pa.int32()), *[pa.array(column, pa.binary()) for column in zip(*out)]],
+                        names=["part", "ids", "starts", "hashes"])
 
     def judge(group: pa.Table) -> pa.Table:
         held, owners, before = [], [], 0
@@ -118,7 +121,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                          pa.array(places, pa.binary())], names=["id", "copy", "part", "places"])
 
     sent = docs.select("id", "copy", "text").mapInArrow(send, "part int, ids binary, starts binary, hashes binary")
-    found = sent.where(F.length("hashes") > 0).groupBy("part").applyInArrow(
+    found = sent.groupBy("part").applyInArrow(
         judge, "id long, copy long, part int, places binary")
     return found.groupBy("id", "copy").agg(F.collect_list(F.struct("part", "places")).alias("repeats")).withColumn(
         "parts", F.lit(parts))
@@ -144,7 +147,7 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             repeats, parts = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            for words in word_slices(batch.column(1)):
+            for words in word_slices(batch.column(1), SLICE_BYTES):
                 hashes, row = windows(words, width)
                 whole = words.data.tobytes()
                 bounds = np.searchsorted(row, np.arange(len(words.first)))

@@ -71,9 +71,11 @@ class Model:
 
 
 def stem_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The first 4, 5, ... 10 bytes of the words that have them: (positions of the words, hashes)."""
+    """Shorter words as a whole, and the first 4, 5, ... 10 bytes of the others: (positions of the words, hashes)."""
     hasher = SpanHasher(words.data, fold_case=True)
     length = words.ends - words.starts
+    short = np.flatnonzero(length < STEMS[0])
+    yield short, hasher(words.starts[short], words.ends[short])
     for stem in STEMS:
         at = np.flatnonzero(length >= stem)
         yield at, hasher(words.starts[at], words.starts[at] + stem)

@@ -1,7 +1,7 @@
 """Words of Arrow text columns as 64-bit hashes, found with array operations.
 
 A word is a maximal run of bytes other than space and ``\\x09-\\x0D``. Texts are
-handled in slices of a few megabytes, so memory stays bounded whatever the
+handled in slices of bounded size, so memory stays bounded whatever the
 batch holds; a single longer text is a slice of its own.
 """
 
@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
+KEPT_POWERS = 4 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -32,7 +33,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
         steps = np.full(max(n, 1024), base, dtype=np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if n <= 2 * SLICE_BYTES:
+        if n <= KEPT_POWERS:
             _powers[int(base)] = known
     return known[:n]
 
