@@ -3,6 +3,9 @@
 Each stage is a function of (spark, docs, folder): the documents that the
 stage before kept, and the folder that holds the other tables. :func:`run`
 writes what each stage returns below the shared folder and hands it to the next.
+
+Null and empty texts, repeated rows and columns of any name go through all
+stages but the last, which returns token sequences; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.llm import exact_duplicates, mixing, near_duplicates, packing, queries, toxicity
-from spikewatch.llm.components import stored
+from spikewatch.llm.components import named_apart, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~queries.held_out(F.col("doc_id")))
     model = toxicity.fit(queries.documents(spark, folder), labels)
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(docs.columns)
+    apart, names = named_apart(docs)
+    return toxicity.score(apart, model, names["text"]).where("toxicity < 0.5").select(*names.values()).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents until the sources have their weights, none more than twice."""
     weights = mixing.cycled_weights(docs, "source", [5, 2, 1])
-    return mixing.mixed_documents(mixing.mix_sources(docs, weights, share=1.5, max_epochs=2), docs.columns)
+    apart, names = named_apart(docs)
+    mixed = mixing.mix_sources(apart, weights, share=1.5, max_epochs=2, key=names["doc_id"], text=names["text"],
+                               source=names["source"])
+    return mixing.mixed_documents(mixed, list(names.values())).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
