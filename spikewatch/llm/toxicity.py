@@ -17,7 +17,7 @@ from spikewatch.llm.wordhash import SpanHasher, Words, mix, word_slices
 
 SAMPLE_ROWS = 8000
 PRIOR_DOCS = 20.0
-LEAST_Z = 3.0
+LEAST_Z = 4.0  # of some 100,000 stems tried, a handful pass by chance
 STEMS = range(4, 11)
 
 
@@ -71,11 +71,9 @@ class Model:
 
 
 def stem_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Shorter words as a whole, and the first 4, 5, ... 10 bytes of the others: (positions of the words, hashes)."""
+    """The first 4, 5, ... 10 bytes of the words that have them: (positions of the words, hashes)."""
     hasher = SpanHasher(words.data, fold_case=True)
     length = words.ends - words.starts
-    short = np.flatnonzero(length < STEMS[0])
-    yield short, hasher(words.starts[short], words.ends[short])
     for stem in STEMS:
         at = np.flatnonzero(length >= stem)
         yield at, hasher(words.starts[at], words.starts[at] + stem)
@@ -175,7 +173,9 @@ def fit_texts(batches: list[pa.RecordBatch]) -> Model:
     scored = [(model.word_scores(w), label[owners[i] + w.owner]) for i, w in enumerate(slices)]
     scores, of = np.concatenate([s for s, _ in scored]), np.concatenate([x for _, x in scored])
     rate = [(float((scores[of == y] > 0).sum()) + 0.5) / (float((of == y).sum()) + 1) for y in (0, 1)]
-    model.gap = min(-1e-3, math.log((1 - rate[1]) / (1 - rate[0])))
+    # By chance alone a clean text must lose more than it gains, or any long text would be one passage.
+    gained = scores[(of == 0) & (scores > 0)].sum() / max(1, int(((of == 0) & (scores <= 0)).sum()))
+    model.gap = min(-1e-3, math.log((1 - rate[1]) / (1 - rate[0])), -1.5 * float(gained))
     scores[scores < 0] = model.gap
     model.scale = chance_scale(scores[of == 0])
     evidence = np.array([e for w in slices for e, _ in model.evidence(w)])
