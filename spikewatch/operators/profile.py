@@ -177,8 +177,8 @@ def late_rows(rows: DataFrame, chunks: int | None = None) -> DataFrame:
                     (F.col("max_seen_ms") - F.col("event_time_ms")).alias("lateness_ms")))
 
 
-def burst_sessions(rows: DataFrame, gap_ms: int = 5000, chunks: int | None = None) -> DataFrame:
-    """Each client's rows split into bursts separated by gaps longer than ``gap_ms``.
+def burst_starts(rows: DataFrame, gap_ms: int = 5000, chunks: int | None = None) -> DataFrame:
+    """Add ``start_ms``, the start of each row's burst: a client's rows without a gap longer than ``gap_ms``.
 
     In ``(event_time_ms, seq)`` order, the previous row's time is the running
     maximum over the rows before; a burst starts where the gap exceeds
@@ -186,16 +186,20 @@ def burst_sessions(rows: DataFrame, gap_ms: int = 5000, chunks: int | None = Non
     running values are carried across ranges of event time, so a busy client
     is not one task.
     """
-    base = rows.select("seq", "client_id", "event_time_ms", "amount")
-    prev = running(base, "event_time_ms", ["event_time_ms", "seq"],
+    prev = running(rows, "event_time_ms", ["event_time_ms", "seq"],
                    {"_prev_ms": (F.col("event_time_ms"), "max")}, scope=["client_id"],
                    inclusive=False, chunks=chunks)
     starts = prev.withColumn("_start", F.when(
         F.col("_prev_ms").isNull() | (F.col("event_time_ms") - F.col("_prev_ms") > F.lit(gap_ms)),
         F.col("event_time_ms")))
-    tagged = running(starts, "event_time_ms", ["event_time_ms", "seq"],
+    return running(starts, "event_time_ms", ["event_time_ms", "seq"],
                      {"start_ms": (F.col("_start"), "max")}, scope=["client_id"],
-                     inclusive=True, chunks=chunks)
+                     inclusive=True, chunks=chunks).select(*rows.columns, "start_ms")
+
+
+def burst_sessions(rows: DataFrame, gap_ms: int = 5000, chunks: int | None = None) -> DataFrame:
+    """One row for each burst of a client: its first and last event time, rows and money."""
+    tagged = burst_starts(rows.select("seq", "client_id", "event_time_ms", "amount"), gap_ms, chunks)
     return (tagged.groupBy("client_id", "start_ms")
             .agg(F.max("event_time_ms").alias("end_ms"), F.count(F.lit(1)).alias("n_rows"),
                  exact_finite_sum(F.col("amount")).alias("amount_sum"))

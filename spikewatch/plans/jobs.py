@@ -151,13 +151,38 @@ def mean_merge(spark: SparkSession, folder: str) -> DataFrame:
     return reports.mean_merge(src.transactions(spark, folder), src.blacklist_entries(spark, folder))
 
 
+def _screened_records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """The valid records of clients that are not blocked, with their arrival position as ``seq``."""
+    numbered = records.arrival_positions(records.of_topic(src.tx_records(spark, folder), topic))
+    typed = records.parse(numbered, keep=["arrival_pos"]).withColumnRenamed("arrival_pos", "seq")
+    return blacklist.drop_blocked(typed, src.blacklist_entries(spark, folder))
+
+
+def baseline_migration_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Before moving from the never-reset pool to the client's own window: every record whose flag changes."""
+    cfg = settings.job_settings(src.job_config(spark, folder))
+    kept = _screened_records(spark, folder, cfg.source_topic)
+    return reports.baseline_disagreements(kept, cfg.window_s, cfg.factor).select(
+        "partition", "offset", "client_id", "amount", "window_avg", "pooled_avg", "window_rule", "pooled_rule")
+
+
+def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Work list for analysts: each client's bursts that hold a real amount spike, one case per burst."""
+    return reports.alert_cases(_scored(spark, folder, keep_history=True))
+
+
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records whose id or time is only written differently, recovered into the typed table."""
+    recs = src.tx_records(spark, folder)
+    typed = records.parse(recs).withColumn("reason", F.lit(None).cast("string"))
+    table = _landed(spark, typed.unionByName(records.repair(recs)), "typed-with-repairs")
+    return table.where("reason is not null").select("partition", "offset", "reason", *records.TYPED)
+
+
 def screen_pooled_reference(spark: SparkSession, folder: str) -> DataFrame:
     """The never-reset pooled baseline across all clients, over the topic's records in arrival order."""
     cfg = settings.job_settings(src.job_config(spark, folder))
-    recs = records.of_topic(src.tx_records(spark, folder), cfg.source_topic)
-    numbered = records.arrival_positions(recs)
-    typed = records.parse(numbered, keep=["arrival_pos"]).withColumnRenamed("arrival_pos", "seq")
-    kept = blacklist.drop_blocked(typed, src.blacklist_entries(spark, folder))
+    kept = _screened_records(spark, folder, cfg.source_topic)
     pooled = reports.pooled_baseline(kept, window_s=cfg.window_s, factor=cfg.factor)
     return pooled.select("partition", "offset", "id", "client_id", "mcc", "event_time_ms", "amount",
                          "client_avg", "rule")

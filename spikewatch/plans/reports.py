@@ -223,6 +223,35 @@ def pooled_baseline(transactions: DataFrame, scope: Sequence[str] = (), window_s
     return rules.apply_rule(pooled, factor)
 
 
+def baseline_disagreements(transactions: DataFrame, window_s: int = DEFAULT_WINDOW_S,
+                           factor: float = rules.DEFAULT_FACTOR) -> DataFrame:
+    """The rows that the never-reset pool and the client's own window flag differently.
+
+    Both baselines come from one history computation. Adds ``window_avg,
+    pooled_avg, window_rule, pooled_rule``.
+    """
+    pooled = pooled_baseline(transactions, window_s=window_s, factor=factor)
+    both = pooled.select(*transactions.columns, finish_mean("h_").alias("window_avg"), F.col("client_avg").alias("pooled_avg"),
+                         F.col("rule").alias("pooled_rule"))
+    both = both.withColumn("window_rule", rules.spike(F.col("amount"), F.col("window_avg"), factor))
+    return both.where(F.col("window_rule") != F.col("pooled_rule"))
+
+
+def alert_cases(scored: DataFrame, gap_ms: int = 5000) -> DataFrame:
+    """One case for each burst of a client that holds an alert: a flagged row whose history isn't empty.
+
+    ``scored`` must carry ``hist_n``. A case lists its alerts' arrival positions and adds up their finite amounts.
+    """
+    alert = F.col("rule") & (F.col("hist_n") > 0)
+    rows = profile.burst_starts(scored.select("seq", "client_id", "event_time_ms", "amount", alert.alias("alert")), gap_ms)
+    money = exact_finite_sum(F.when(F.col("alert"), F.col("amount")).otherwise(F.lit(0.0)))
+    return (rows.groupBy("client_id", "start_ms")
+            .agg(F.max("event_time_ms").alias("end_ms"), F.count(F.lit(1)).alias("n_rows"),
+                 F.count_if("alert").alias("n_alerts"),
+                 F.array_sort(F.collect_list(F.when(F.col("alert"), F.col("seq")))).alias("alert_seqs"), money.alias("alert_amount"))
+            .where(F.col("n_alerts") > 0))
+
+
 def distinct_history_scores(transactions: DataFrame, window_s: int = DEFAULT_WINDOW_S,
                             factor: float = rules.DEFAULT_FACTOR) -> DataFrame:
     """Scoring where only the first-arrived copy of a repeated delivery enters history.

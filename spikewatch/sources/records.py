@@ -118,6 +118,31 @@ def rejected(records: DataFrame) -> DataFrame:
                       ["partition", "offset", "reason", F.col("_line").alias("line")])
 
 
+def repaired_line(line: Column) -> Column:
+    """``line`` with an id and a time that are only written differently put into the job's form.
+
+    A byte-order mark at the start and control characters and spaces around
+    the id and the time are removed. One-digit days, months and hours get their
+    zero, and ISO times are turned round. All other text stays as it is.
+    """
+    parts = F.split(F.regexp_replace(line, "^\uFEFF", ""), ",", -1)
+    time = F.regexp_replace(F.get(parts, 3), lines.CONTROL_TRIM, "")
+    iso = F.regexp_replace(time, r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})\z", "$3/$2/$1 $4")
+    padded = F.regexp_replace(iso, r"(?<![0-9])([0-9])(?=[/:])", "0$1")
+    loose = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+    mended = F.when(iso.rlike(loose), padded).otherwise(time)
+    return F.array_join(F.transform(parts, lambda part, i: F.when(i == 0, F.regexp_replace(part, lines.CONTROL_TRIM, ""))
+                                    .when(i == 3, mended).otherwise(part)), ",")
+
+
+def repair(records: DataFrame) -> DataFrame:
+    """The rejected records that are valid once :func:`repaired_line` has mended them, with the reason they were rejected for."""
+    bad = rejected(records).where(~F.col("reason").isin("null_value", "bad_utf8"))
+    mended = bad.select("partition", "offset", F.col("reason").alias("was"), F.encode(repaired_line(F.col("line")), "UTF-8").alias("value"))
+    return rows_where(lines.annotate(mended), F.col("reason").isNull(),
+                      ["partition", "offset", F.col("was").alias("reason"), *TYPED])
+
+
 def parse_strict(records: DataFrame) -> DataFrame:
     """Typed transactions; evaluating the result fails at a record the parser rejects.
 

@@ -70,6 +70,12 @@ def sink_records(scored: DataFrame, topic: str) -> DataFrame:
                       F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), "value")
 
 
+def typed_texts(published: DataFrame) -> DataFrame:
+    """Published records as a typed table: one row for each distinct text, with the number of records that carry it."""
+    texts = published.groupBy(F.decode("value", "UTF-8").alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
+    return texts.select("value", "n_records", *[c.alias(n) for n, c in render.read_scored_record(F.col("value")).items()])
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
