@@ -216,8 +216,10 @@ def score(stream: DataFrame, *, window_s: int = 5, factor: float = 3.0, order: l
         stream = stream.withColumn("arrival_ms", F.unix_millis(order[0]))
     processor = BucketHistory(window_ms, float(factor), order, columns, distinct, hold_back)
     before = None if landed is None else bucketed(landed, window_ms, width).groupBy("client_id", "bucket")
-    return bucketed(stream, window_ms, width).groupBy("client_id", "bucket").transformWithStateInPandas(
+    scored = bucketed(stream, window_ms, width).groupBy("client_id", "bucket").transformWithStateInPandas(
         processor, schema, "append", "EventTime" if hold_back else "None", initialState=before)
+    # NaN comes back from pandas as null; neither column is ever null.
+    return scored.withColumns({c: F.coalesce(c, F.lit(float("nan"))) for c in ("amount", "client_avg")})
 
 
 def started(spark: SparkSession, start: Callable):
