@@ -72,6 +72,24 @@ def impact(rows: DataFrame, entries: DataFrame) -> DataFrame:
                  exact_finite_sum(F.col("amount")).alias("dropped_amount")))
 
 
+def evasions(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Clients without a line of their own whose id reads like that of a blocked client, and the money that got through.
+
+    Ids read alike when they differ only by case, surrounding spaces or
+    compatibility characters. Rows are first added up per client, so ids are
+    compared once each.
+    """
+    from spikewatch.functions.exact import exact_finite_sum
+    from spikewatch.operators.profile import nfkc_fold
+
+    blocked = (blocked_clients(entries).groupBy(nfkc_fold("client_id").alias("norm_key"))
+               .agg(F.array_sort(F.collect_set("client_id")).alias("blocked_ids")))
+    passed = rows.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_rows"), exact_finite_sum(F.col("amount")).alias("amount"))
+    unlisted = passed.join(entries.select("client_id"), "client_id", "left_anti")
+    return (unlisted.withColumn("norm_key", nfkc_fold("client_id")).join(blocked, "norm_key")
+            .select("client_id", "blocked_ids", "n_rows", "amount"))
+
+
 def reload_diff(old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
     """Clients whose resolved status differs between two versions of the list.
 

@@ -291,6 +291,36 @@ def trailing_average(rows: DataFrame, window_ms: int, *, order: str = "arrival",
     return out
 
 
+def trailing_maximum(rows: DataFrame, window_ms: int, name: str, empty_value: float = 0.0) -> DataFrame:
+    """The largest amount in each row's arrival-order history (NaN if it holds one), without row pairs.
+
+    A maximum can't be subtracted, so time is cut into blocks as long as the
+    window: a history is the end of one block and the start of the next, and both
+    are running maxima, one forwards and one backwards. Each row is copied into
+    the next block for the backward one. Arrival order is handled by halves of
+    arrival ranks, as for sums; each level is two window passes over the same
+    partitions. Returns ``seq, client_id, event_time_ms, amount`` and ``name``.
+    """
+    window_ms = int(window_ms)
+    copies = F.explode(F.array(F.lit(0), F.lit(1)))
+    df = rows.select("seq", "client_id", T, "amount", copies.alias("_copy"))
+    df = df.withColumn("_b", F.floor(F.col(T) / F.lit(window_ms + 1)) + F.col("_copy"))
+    # A copy counts for the rows up to ``window_ms`` after it.
+    df = df.withColumn("_at", F.col(T) + F.col("_copy") * F.lit(window_ms))
+    largest = df.groupBy("client_id", "_b").count().agg(F.max("count")).first()[0] or 0
+    rank = F.row_number().over(Window.partitionBy("client_id", "_b").orderBy("seq")) - 1
+    df = df.withColumn("_r", rank).withColumn("_max", F.lit(None).cast("double"))
+    for lvl in range(_levels_for(largest)):
+        half = F.shiftrightunsigned("_r", lvl).bitwiseAND(F.lit(1))
+        block = Window.partitionBy("client_id", "_b", F.shiftrightunsigned("_r", lvl + 1))
+        found = [F.max(F.when((half == 0) & (F.col("_copy") == copy), F.col("amount"))).over(
+            block.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+            for copy, order in ((0, F.col("_at").asc()), (1, F.col("_at").desc()))]
+        df = df.withColumn("_max", F.greatest("_max", F.when(half == 1, F.greatest(*found))))
+    return df.where(F.col("_copy") == 0).select(
+        "seq", "client_id", T, "amount", F.coalesce("_max", F.lit(float(empty_value))).alias(name))
+
+
 def trailing_aggregate(rows: DataFrame, window_ms: int, aggregate, name: str,
                        empty_value: float = 0.0) -> DataFrame:
     """Any aggregate of each row's arrival-order history amounts (median, max, ...).

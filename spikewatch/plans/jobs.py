@@ -171,6 +171,34 @@ def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
     return reports.alert_cases(_scored(spark, folder, keep_history=True))
 
 
+def masked_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spikes that the screening misses because earlier spikes have raised the client's average."""
+    return reports.masked_spikes(src.transactions(spark, folder), src.blacklist_entries(spark, folder))
+
+
+def screen_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections of published scores for the newer blacklist and for repaired records, applied to the scored table.
+
+    Clients don't enter each other's history, so only those whose status changes or who have a repaired record are scored again.
+    """
+    cfg = settings.job_settings(src.job_config(spark, folder))
+    recs = records.arrival_positions(records.of_topic(src.tx_records(spark, folder), cfg.source_topic))
+    old, new = src.blacklist_entries(spark, folder), blacklist_file.scan(src.blacklist_lines(spark, folder))
+    typed = records.parse(recs, keep=["arrival_pos"])
+    repaired = records.repair(recs).drop("reason").join(recs.select("partition", "offset", "arrival_pos"), ["partition", "offset"])
+    switched = blacklist.reload_diff(old, new).where("blocked_before != blocked_after")
+    affected = switched.select("client_id").union(repaired.select("client_id")).distinct()
+
+    def scored(rows: DataFrame, entries: DataFrame) -> DataFrame:
+        rows = rows.withColumnRenamed("arrival_pos", "seq")
+        return reports.scored_records(blacklist.drop_blocked(rows, entries), cfg.window_s, cfg.factor)
+
+    key, touched = ["partition", "offset"], typed.join(affected, "client_id", "left_semi")
+    changes = _landed(spark, reports.corrections(scored(touched, old), scored(touched.unionByName(repaired), new), key), "corrections")
+    _landed(spark, reports.corrected(scored(typed, old), changes, key), "corrected-scores")
+    return changes
+
+
 def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records whose id or time is only written differently, recovered into the typed table."""
     recs = src.tx_records(spark, folder)
@@ -210,6 +238,11 @@ def blacklist_impact(spark: SparkSession, folder: str) -> DataFrame:
     return blacklist.impact(src.transactions(spark, folder), src.blacklist_entries(spark, folder))
 
 
+def blacklist_evasion(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients that pass only because their id is written differently from a blocked one, and their money."""
+    return blacklist.evasions(src.transactions(spark, folder), src.blacklist_entries(spark, folder))
+
+
 def blacklist_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Typed entries of the raw blacklist file; bad lines go to a quarantine table."""
     lines = src.blacklist_lines(spark, folder)

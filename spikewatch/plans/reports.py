@@ -252,6 +252,73 @@ def alert_cases(scored: DataFrame, gap_ms: int = 5000) -> DataFrame:
             .where(F.col("n_alerts") > 0))
 
 
+def masked_spikes(transactions: DataFrame, entries: DataFrame, window_s: int = DEFAULT_WINDOW_S,
+                  factor: float = rules.DEFAULT_FACTOR) -> DataFrame:
+    """Spikes that the screening misses because earlier spikes in the client's history have raised its average.
+
+    A spike is measured against a history without spikes, so each one depends on
+    those before it. The flags start as the screening's and are computed again
+    from histories without flagged rows until they stay the same. Rows without a
+    gap longer than the window depend on each other only, so each round goes on
+    with the bursts whose flags have changed. A burst needs as many rounds as its
+    longest chain of flags that change each other. Needs ``spark.checkpoint.dir``.
+
+    ``clean_avg`` is the average without spikes; ``hidden_by`` lists the spikes left out of it.
+    """
+    w, burst = int(window_s) * 1000, ["client_id", "start_ms"]
+    scored = screen(transactions, entries, window_s=window_s, factor=factor, keep_history=True)
+    rows = scored.select("seq", "client_id", "event_time_ms", "amount", F.col("client_avg").alias("screen_avg"),
+                         F.col("rule").alias("screen_rule"), (F.col("rule") & (F.col("hist_n") > 0)).alias("alert"))
+    rows = profile.burst_starts(rows, w).checkpoint()
+    # A burst's first spike has no other in its history, so the screening has flagged it.
+    changing, alerts = rows.where("alert").select(*burst).distinct(), None
+    while not changing.isEmpty():
+        rows = rows.join(changing, burst, "left_semi")
+        clean = history.trailing_average(rows, w, contributes=~F.col("alert"))
+        spike = (F.col("hist_n") > 0) & rules.spike(F.col("amount"), F.col("client_avg"), factor)
+        again = clean.select(*rows.columns, F.col("client_avg").alias("clean_avg"), spike.alias("now")).checkpoint()
+        changing = again.where("alert != now").select(*burst).distinct()
+        settled = again.where("now").join(changing, burst, "left_anti")
+        alerts = settled if alerts is None else alerts.unionByName(settled)
+        rows = again.withColumn("alert", F.col("now")).drop("now", "clean_avg")
+    if alerts is None:
+        alerts = rows.where("false").withColumn("clean_avg", F.lit(0.0))
+    span = F.floor(F.col("event_time_ms") / F.lit(w + 1))
+    hiding = alerts.select(F.col("client_id"), F.explode(F.array(span, span + 1)).alias("span"),
+                           F.col("seq").alias("by"), F.col("event_time_ms").alias("by_ms"))
+    pairs = alerts.where("not screen_rule").withColumn("span", span).join(hiding, ["client_id", "span"]).where(
+        (F.col("by") < F.col("seq")) & F.col("by_ms").between(F.col("event_time_ms") - w, F.col("event_time_ms")))
+    return (pairs.groupBy("seq", "client_id", "amount", F.col("screen_avg").alias("client_avg"), "clean_avg")
+            .agg(F.array_sort(F.collect_list("by")).alias("hidden_by")))
+
+
+SCORE = ["client_avg", "rule"]
+
+
+def scored_records(rows: DataFrame, window_s: int = DEFAULT_WINDOW_S, factor: float = rules.DEFAULT_FACTOR) -> DataFrame:
+    """Records in arrival order ``seq`` with their trailing average and the rule."""
+    return rules.apply_rule(history.trailing_average(rows, int(window_s) * 1000), factor)
+
+
+def corrections(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """What turns the scored rows ``before`` into ``after``: rows ``added``, ``withdrawn`` or ``changed``.
+
+    Both hold ``key``, ``client_id``, ``client_avg`` and ``rule``. NaN equals NaN.
+    """
+    old, new = (df.select(*key, F.struct("client_id", *SCORE).alias(name)) for df, name in ((before, "old"), (after, "new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn").otherwise("changed")
+    return (old.join(new, key, "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(*key, F.coalesce("new.client_id", "old.client_id").alias("client_id"), change.alias("change"),
+                    *[F.col(f"{side}.{c}").alias(f"{side}_{c.removeprefix('client_')}") for side in ("old", "new") for c in SCORE]))
+
+
+def corrected(scored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The scored rows (``key, client_id, client_avg, rule``) with :func:`corrections` applied."""
+    new = changes.where("change != 'withdrawn'").select(*key, "client_id", F.col("new_avg").alias("client_avg"),
+                                                        F.col("new_rule").alias("rule"))
+    return scored.select(*key, "client_id", *SCORE).join(changes.select(*key), key, "left_anti").unionByName(new)
+
+
 def distinct_history_scores(transactions: DataFrame, window_s: int = DEFAULT_WINDOW_S,
                             factor: float = rules.DEFAULT_FACTOR) -> DataFrame:
     """Scoring where only the first-arrived copy of a repeated delivery enters history.
@@ -275,7 +342,7 @@ def trailing_max_scores(transactions: DataFrame, window_s: int = DEFAULT_WINDOW_
                         factor: float = rules.DEFAULT_FACTOR) -> DataFrame:
     """Spike rule against the largest trailing amount (NaN when the history holds a NaN)."""
     rows = transactions.select("seq", "client_id", "event_time_ms", "amount")
-    mx = history.trailing_aggregate(rows, int(window_s) * 1000, F.max, "client_max")
+    mx = history.trailing_maximum(rows, int(window_s) * 1000, "client_max")
     return mx.select("seq", "client_max", rules.spike(F.col("amount"), F.col("client_max"), factor))
 
 

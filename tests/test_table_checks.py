@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spikewatch.plans import jobs
+from spikewatch.plans import jobs, reports
 from spikewatch.sources import tables as src
 
 SCALE = "sf0.01"
@@ -214,3 +214,20 @@ def test_pooled_reference_over_records_brute_force(spark, data_root):
     for k, v in want.items():
         if v is not None:
             assert got[k] == v, (k, got[k], v)
+
+
+def test_corrected_scores_equal_a_new_screening(spark, data_root):
+    """Corrections touch only affected clients; applied to the old scores they give what a screening from scratch gives."""
+    from spikewatch.operators import blacklist
+    from spikewatch.sources import blacklist_file, records
+
+    folder, key = f"{data_root}/sf0.001", ["partition", "offset"]
+    recs = records.arrival_positions(records.of_topic(src.tx_records(spark, folder), "payments.tx.v1"))
+    repaired = records.repair(recs).drop("reason").join(recs.select(*key, "arrival_pos"), key)
+    typed = records.parse(recs, keep=["arrival_pos"])
+    old, new = src.blacklist_entries(spark, folder), blacklist_file.scan(src.blacklist_lines(spark, folder))
+    before, after = (reports.scored_records(blacklist.drop_blocked(rows.withColumnRenamed("arrival_pos", "seq"), entries)).select(
+        *key, "client_id", "client_avg", "rule") for rows, entries in ((typed, old), (typed.unionByName(repaired), new)))
+    changes = jobs.screen_corrections(spark, folder)
+    now, want = (sorted(map(repr, df.collect())) for df in (reports.corrected(before, changes, key), after))
+    assert changes.count() > 0 and now == want
