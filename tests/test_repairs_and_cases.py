@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spikewatch.functions import render
-from spikewatch.operators import history
+from spikewatch.operators import blacklist, history
 from spikewatch.plans import reports
 from spikewatch.session import shared_dir
 from spikewatch.sources import blacklist_file, records
@@ -70,3 +71,33 @@ def test_cases_and_disagreements(spark):
     # The pool after each row: 0, 10, 20, 20, 16.25, 14.33, 14.33, 12.43 (sum of all histories so far over their sizes).
     apart = reports.baseline_disagreements(df, window_s=5).orderBy("seq").collect()
     assert [(r["seq"], r["window_rule"], r["pooled_rule"]) for r in apart] == [(3, True, False), (4, True, False), (6, True, False)]
+
+
+def test_doubles_have_the_fewest_digits(spark):
+    rng = np.random.default_rng(5)
+    numbers = rng.choice([-1, 1], 50_000) * rng.random(50_000) * 10.0 ** rng.integers(-30, 31, 50_000)
+    numbers = [*map(float, numbers), 2e23, 1e23, 9.999999999999999e22, 2.0 ** -44, 5e-324, 1.7976931348623157e308, 1e7, 0.001, 0.0]
+    df = spark.createDataFrame([(x,) for x in numbers], "x double")
+    for x, text in df.select("x", render.java_double(F.col("x"))).collect():
+        want, got = (str(v).lower().split("e")[0].replace(".", "").strip("-0") for v in (x, text))
+        # Two digits are always written, so the smallest double is 4.9E-324 rather than 5.0E-324.
+        assert float(text) == x and len(got) <= max(2, len(want)), (x, text)
+
+
+def test_ids_written_like_a_blocked_one(spark):
+    entries = spark.createDataFrame([(1, "Acme", True), (2, "ACME ", True), (3, "acme", False), (4, "Free", False), (5, "Acme", False)],
+                                    "line_no long, client_id string, is_blacklisted boolean")
+    tx = spark.createDataFrame([("\uff21cme", 1.5), ("\uff21cme", float("nan")), (" acme", float("inf")), ("acme", 9.0), ("Acme", 9.0), ("free", 2.0),
+                                (None, 1.0)], "client_id string, amount double")
+    found = {tuple(map(repr, r)) for r in blacklist.evasions(tx, entries).collect()}
+    assert found == {tuple(map(repr, r)) for r in [("\uff21cme", ["ACME ", "Acme"], 2, 1.5), (" acme", ["ACME ", "Acme"], 1, 0.0)]}
+
+
+def test_corrections_turn_old_scores_into_new(spark):
+    nan, schema = float("nan"), "k int, client_id string, client_avg double, rule boolean"
+    before = spark.createDataFrame([(1, "A", 1.0, True), (2, "A", nan, False), (3, "B", 2.0, False), (4, "B", 0.0, True)], schema)
+    after = spark.createDataFrame([(1, "A", 1.0, True), (2, "A", nan, False), (4, "B", 0.5, True), (5, "C", nan, False)], schema)
+    changes = reports.corrections(before, after, ["k"])
+    assert {tuple(map(repr, r)) for r in changes.collect()} == {tuple(map(repr, r)) for r in [
+        (3, "B", "withdrawn", 2.0, False, None, None), (4, "B", "changed", 0.0, True, 0.5, True), (5, "C", "added", None, None, nan, False)]}
+    assert {repr(r) for r in reports.corrected(before, changes, ["k"]).collect()} == {repr(r) for r in after.collect()}
