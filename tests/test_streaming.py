@@ -259,3 +259,17 @@ def test_live_source_reads_one_partition_in_bounded_batches():
     options = records.kafka_options("broker:9092", ["in", "beats"], 3, 1000)
     assert options["assign"] == '{"in": [3], "beats": [3]}' and options["startingOffsets"] == "earliest"
     assert options["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_state_keys_do_not_grow_with_the_number_of_clients(spark):
+    # Made-up rows: a thousand clients, each paying once within one hour.
+    df = tx_frame(spark, [(i, f"client {i}", 1000 * i, 1.0) for i in range(1000)])
+    keys = history_state.bucketed(df, 5000, history_state.LEAST_BUCKET_MS).select("client_group", "bucket").distinct()
+    assert keys.count() <= history_state.CLIENT_GROUPS
+
+
+def test_clients_scored_together_do_not_see_each_other():
+    t = np.array([0, 9_000_000_000_000_000, 3000, 0, 5000, 5001])
+    axis = history_state.apart(np.array([0, 0, 0, 1, 1, 1]), t, 5000)
+    inside = (axis[None, :] <= axis[:, None]) & (axis[None, :] >= axis[:, None] - 5000)
+    assert [np.flatnonzero(row).tolist() for row in inside] == [[0], [1], [0, 2], [3], [3, 4], [4, 5]]
