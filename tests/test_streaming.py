@@ -20,7 +20,7 @@ from spikewatch.operators import blacklist
 from spikewatch.plans import reports, screening
 from spikewatch.session import shared_dir
 from spikewatch.sources import records
-from spikewatch.streaming import history_state, jobs
+from spikewatch.streaming import history_state, jobs, scoring
 from tests.compare import assert_same_rows
 from tests.test_history_properties import make_rows
 
@@ -273,3 +273,16 @@ def test_clients_scored_together_do_not_see_each_other():
     axis = history_state.apart(np.array([0, 0, 0, 1, 1, 1]), t, 5000)
     inside = (axis[None, :] <= axis[:, None]) & (axis[None, :] >= axis[:, None] - 5000)
     assert [np.flatnonzero(row).tolist() for row in inside] == [[0], [1], [0, 2], [3], [3, 4], [4, 5]]
+
+
+def test_stream_of_many_clients_keeps_one_state_for_each_group(spark, monkeypatch):
+    # Made-up rows with NaN and infinite amounts, of more clients than groups.
+    monkeypatch.setattr(scoring, "CLIENT_GROUPS", 3)
+    amounts = [5.0, float("nan"), 7.25, float("inf"), 1.0]
+    df = tx_frame(spark, [(i, f"client {i % 50}", 700 * (i // 50), amounts[i % 7 % 5]) for i in range(400)])
+    path, work = feed(spark, df, 2)
+    jobs.run(jobs.screen_transactions(jobs.transaction_files_stream(spark, path), None), f"{work}/out", f"{work}/cp")
+    assert spark.read.format("statestore").load(f"{work}/cp").count() == 3
+    got = spark.read.parquet(f"{work}/out")
+    assert got.where("client_avg is null or amount is null").count() == 0
+    assert_same_rows(got.toPandas(), screening.screen(df, None).toPandas(), ["seq"])
