@@ -93,3 +93,14 @@ def test_masked_spikes_match_definition(spark, seed):
            for r in reports.masked_spikes(tx, entries).collect()}
     assert want and got == want
     assert reports.masked_spikes(tx.where("client_id = 'blocked'"), entries).count() == 0
+
+
+def test_tasks_get_a_bounded_number_of_rows(spark, monkeypatch):
+    # Made-up rows: 400 clients with one payment each.
+    rows = spark.createDataFrame([(i, f"client {i}", 1000 * i, 1.0) for i in range(400)],
+                                 "seq long, client_id string, event_time_ms long, amount double")
+    monkeypatch.setattr(history, "TASK_ROWS", 20)
+    for scored in (history.trailing_average(rows, 5000), history.trailing_average(rows, 5000, order="event"),
+                   history.trailing_maximum(rows, 5000, "largest")):
+        sizes = scored.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert sizes.sum() == 400 and sizes.max() <= 60
