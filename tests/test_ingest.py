@@ -150,3 +150,13 @@ def test_settings_reject_bad_window(spark):
                                 "line_no long, line string")
     with pytest.raises(ValueError, match="window-duration"):
         settings.job_settings(raw)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_amounts_and_times_are_read_once_per_record(spark):
+    plan = plan_of(rec.parse(records_of(spark, ["1,A,5411,01/03/2024 10:00:00,1.5"])))
+    assert plan.count("dd/MM/yyyy") == 1
+    assert "regexp_replace" not in plan
