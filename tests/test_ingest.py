@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions import lines
 from spikewatch.functions.render import input_line
 from spikewatch.sources import blacklist_file, records as rec, settings
+from spikewatch.streaming import jobs
 
 TS = datetime.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -160,3 +161,12 @@ def test_amounts_and_times_are_read_once_per_record(spark):
     plan = plan_of(rec.parse(records_of(spark, ["1,A,5411,01/03/2024 10:00:00,1.5"])))
     assert plan.count("dd/MM/yyyy") == 1
     assert "regexp_replace" not in plan
+
+
+def test_records_set_aside_are_parsed_once(spark):
+    values = ["1,A,5411,01/03/2024 10:00:00,1.5", "2,B,5411,01/03/2024 10:00:00,1.5", "x,B,5411,01/03/2024 10:00:00,1.5", "", None]
+    blocked = spark.createDataFrame([("B",)], "client_id string")
+    aside = jobs.set_aside(records_of(spark, values), blocked)
+    assert plan_of(aside).count("dd/MM/yyyy") == 1
+    assert sorted(tuple(r) for r in aside.select("offset", "outcome", "reason", "line").collect()) == [
+        (1, "blocked", None, None), (2, "bad", "bad_id", values[2]), (3, "bad", "too_few_fields", ""), (4, "bad", "null_value", None)]

@@ -286,3 +286,16 @@ def test_stream_of_many_clients_keeps_one_state_for_each_group(spark, monkeypatc
     got = spark.read.parquet(f"{work}/out")
     assert got.where("client_avg is null or amount is null").count() == 0
     assert_same_rows(got.toPandas(), screening.screen(df, None).toPandas(), ["seq"])
+
+
+def test_state_is_cut_into_as_many_parts_as_tasks_can_use(spark):
+    path, work = feed(spark, tx_frame(spark, make_rows(5, n=20)), 1)
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "500")
+    try:
+        jobs.run(jobs.screen_transactions(jobs.transaction_files_stream(spark, path), None), f"{work}/out", f"{work}/cp")
+        assert spark.conf.get(setting) == "500"
+    finally:
+        spark.conf.set(setting, before)
+    assert len([p for p in os.listdir(f"{work}/cp/state/0".removeprefix("file:")) if p.isdigit()]) == max(8, spark.sparkContext.defaultParallelism)
