@@ -195,6 +195,26 @@ SELECT client_id, arg_min(is_blacklisted, line_no) AS is_blacklisted, min(line_n
   count(*) AS n_lines
 FROM blacklist_entries GROUP BY client_id"""
 
+# A CSV field: double-quoted (quotes doubled inside) or unquoted without a leading quote.
+_CSV_FIELD = r'((?:"(?:[^"]|"")*")|(?:[^",][^,]*)?)'
+
+BLACKLIST_LOADED_FROM_TEXT = rf"""
+WITH file AS (
+  SELECT string_split_regex(string_agg(line || chr(10), '' ORDER BY line_no), '\r\n|\r|\n') AS lines FROM blacklist_lines),
+numbered AS (SELECT unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM file),
+split AS (
+  SELECT line_no, regexp_extract(line, '^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}$', ['id', 'client', 'flag']) AS f
+  FROM numbered WHERE regexp_full_match(line, '{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}')),
+fields AS (
+  SELECT line_no, list_transform([f.id, f.client, f.flag], lambda x:
+    CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f FROM split),
+good AS (
+  SELECT line_no, f[2] AS client_id, lower(trim(f[3])) = 'true' AS is_blacklisted FROM fields
+  WHERE regexp_full_match(trim(f[1]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[1]) AS INTEGER) IS NOT NULL
+    AND lower(trim(f[3])) IN ('true', 'false'))
+SELECT client_id, arg_min(is_blacklisted, line_no) AS is_blacklisted, min(line_no) AS first_line, count(*) AS n_lines
+FROM good GROUP BY client_id"""
+
 TRANSACTIONS_OF_UNBLOCKED_CLIENTS = "WITH " + _BLOCKED + """
 SELECT seq, id, client_id, mcc, event_time_ms, event_time, amount FROM transactions
 WHERE client_id NOT IN (SELECT client_id FROM blocked)"""
