@@ -13,6 +13,7 @@ import uuid
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -299,3 +300,16 @@ def test_state_is_cut_into_as_many_parts_as_tasks_can_use(spark):
     finally:
         spark.conf.set(setting, before)
     assert len([p for p in os.listdir(f"{work}/cp/state/0".removeprefix("file:")) if p.isdigit()]) == max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_state_goes_to_python_once_for_all_new_rows_of_a_key(spark):
+    # Made-up rows: one client with more of them than Spark hands over at once by default.
+    path, work = feed(spark, tx_frame(spark, [(i, "A", 1000 * i, 1.0) for i in range(12_000)]), 1)
+
+    def pieces(key, batches, state):
+        yield pd.DataFrame({"pieces": [sum(1 for _ in batches)]})
+
+    counted = jobs.transaction_files_stream(spark, path).groupBy("client_id").applyInPandasWithState(
+        pieces, "pieces long", "n long", "append", "NoTimeout")
+    jobs.run(counted, f"{work}/out", f"{work}/cp")
+    assert [r["pieces"] for r in spark.read.parquet(f"{work}/out").collect()] == [1]
