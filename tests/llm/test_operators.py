@@ -144,6 +144,18 @@ def test_mix_meets_its_targets(docs):
         assert abs(sum(r["copies"] * r["size"] for r in own) - target) <= max(r["size"] for r in own) / 2 + 1
 
 
+def test_mix_leaves_texts_in_place(docs, capsys):
+    mixing.mix_sources(docs, mixing.cycled_weights(docs, "source", [5, 2, 1]), 1.5, 2).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_mix_takes_some_of_equal_rows(spark):
+    rows = spark.createDataFrame([(7, "one two three", "a")] * 10 + [(8, "one", None)] * 3, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1.0), (None, 0.0)], "source string, weight double")
+    copies = [r["copies"] for r in mixing.mix_sources(rows, weights, 1.1, 2).collect() if r["source"]]
+    assert sorted(copies) == [1] * 9 + [2]  # the target is 33 words
+
+
 def test_packing_keeps_every_id(docs, texts):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
